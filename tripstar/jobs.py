@@ -7,17 +7,28 @@ and returns the result as a DataFrame; jobs that write data say where.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripstar.operators import clean as _clean
 from tripstar.operators import dimensions as _dims
 from tripstar.operators import fact as _fact
 from tripstar.operators import profile as _profile
+from tripstar.operators import validate as _validate
 from tripstar.plans import dashboard as _dash
 from tripstar.plans import insights as _ins
 from tripstar.plans import reports as _rep
+from tripstar.plans import star as _star
+from tripstar.schemas import ZONE_LOOKUP_SCHEMA
+from tripstar.session import scratch_path
+from tripstar.sources import sinks as _sinks
 from tripstar.tables import TripTables
 
+_log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, data_dir: str) -> TripTables:
     return TripTables(spark, data_dir)
@@ -276,3 +287,101 @@ def approx_fare_quantiles_by_zone(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_duration_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ins.approx_duration_quantiles_by_hour(_t(spark, data_dir).fact)
+
+
+# Jobs that write. Output goes to a new folder under the session's shared
+# checkpoint folder (``spark.checkpoint.dir``) unless a path is given.
+
+
+def clean_trips(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Clean January 2025 into Parquet (replacing earlier output at that path)
+    and return the cleaned rows as read back; counts are logged."""
+    t = _t(spark, data_dir)
+    out = out_path or scratch_path(spark, "cleaned_trips")
+    result = _sinks.write_cleaned(t.raw, out, t.start, t.end)
+    _log.info(
+        "cleaned %s: original %d, cleaned %d, removed %d",
+        out,
+        result.original_rows,
+        result.cleaned_rows,
+        result.removed_rows,
+    )
+    return spark.read.parquet(out)
+
+
+def _one_count(spark: SparkSession, name: str, n: int) -> DataFrame:
+    return spark.createDataFrame([(n,)], StructType([StructField(name, LongType())]))
+
+
+def export_trips_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write cleaned trips as a CSV extract; one row with rows_written."""
+    out = out_path or scratch_path(spark, "trips_csv")
+    n = _sinks.export_trips_csv(_t(spark, data_dir).cleaned, out)
+    return _one_count(spark, "rows_written", n)
+
+
+def export_zones_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the lookup as a CSV extract and return it as read back."""
+    out = out_path or scratch_path(spark, "zones_csv")
+    _sinks.export_zones_csv(_t(spark, data_dir).zones, out)
+    return _sinks.read_csv(spark, out, ZONE_LOOKUP_SCHEMA)
+
+
+def write_fact_layout(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the fact partitioned by pickup date; rows per date as read back."""
+    out = out_path or scratch_path(spark, "fact_layout")
+    _sinks.write_fact_layout(_fact.assign_trip_ids(_t(spark, data_dir).fact), out)
+    return _sinks.rows_per_date(spark, out)
+
+
+# Embedded in-process database used when no JDBC target is configured.
+DEFAULT_JDBC_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+JDBC_URL_SETTING = "spark.tripstar.jdbc.url"
+JDBC_TABLE_SETTING = "spark.tripstar.jdbc.table"
+
+
+def write_fact_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, table: str | None = None) -> DataFrame:
+    """Append fact rows to a relational table in batches of 10,000.
+
+    The target comes from the arguments, else from the session settings
+    ``spark.tripstar.jdbc.url`` and ``spark.tripstar.jdbc.table``, else an
+    embedded in-memory database private to this process.
+    """
+    url = url or spark.conf.get(JDBC_URL_SETTING, None)
+    props = {}
+    if not url:
+        url = f"jdbc:derby:memory:tripstar_{uuid.uuid4().hex[:8]};create=true"
+        props["driver"] = DEFAULT_JDBC_DRIVER
+    table = table or spark.conf.get(JDBC_TABLE_SETTING, None) or "fact_trips"
+    fact = _fact.assign_trip_ids(_t(spark, data_dir).fact)
+    n = _sinks.write_jdbc(fact, url, table, batch_size=10_000, properties=props)
+    return _one_count(spark, "rows_written", n)
+
+
+def staged_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The star a first load of this folder would publish, built lazily."""
+    t = _t(spark, data_dir)
+    current = _star.read_star(spark, scratch_path(spark, "empty_star"))
+    return _star.stage_star(spark, t.cleaned, t.zones, [t.zone_revision], current)
+
+
+def validate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, NOT NULL, length and reference checks of the staged star."""
+    return _validate.validate_star(staged_star(spark, data_dir))
+
+
+def load_star_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the star (validated, then published); rows per table after the load."""
+    t = _t(spark, data_dir)
+    root = root or scratch_path(spark, "star")
+    return _star.load_star_schema(spark, t.path("trip_records"), t.zones, [t.zone_revision], root, t.start, t.end)
+
+
+def publish_dashboard_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the star, register the six dashboard views over it, and report
+    the rows a full read of each view returns."""
+    root = root or scratch_path(spark, "star")
+    load_star_schema(spark, data_dir, root)
+    star = _star.register_star_views(spark, root)
+    names = _dash.register_dashboard_views(spark, star["fact_trips"], star["dim_location"], star["dim_payment"])
+    return _dash.view_row_counts(spark, names)
