@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tripstar.operators import arrival as _arrival
 from tripstar.operators import clean as _clean
 from tripstar.operators import dimensions as _dims
 from tripstar.operators import fact as _fact
@@ -25,6 +26,9 @@ from tripstar.plans import star as _star
 from tripstar.schemas import ZONE_LOOKUP_SCHEMA
 from tripstar.session import scratch_path
 from tripstar.sources import sinks as _sinks
+from tripstar.sources.trips import normalize_missing as _normalize
+from tripstar.sources.trips import read_trips_raw as _read_raw
+from tripstar.streaming import trips as _stream
 from tripstar.tables import TripTables
 
 _log = logging.getLogger(__name__)
@@ -385,3 +389,55 @@ def publish_dashboard_views(spark: SparkSession, data_dir: str, root: str | None
     star = _star.register_star_views(spark, root)
     names = _dash.register_dashboard_views(spark, star["fact_trips"], star["dim_location"], star["dim_payment"])
     return _dash.view_row_counts(spark, names)
+
+
+# Streaming jobs. Each treats the delivery folder as the arrival folder of raw
+# trip files, runs until everything present is processed, and returns the
+# result as read from its output.
+
+RAW_FILE_GLOB = "trip_records*.parquet"
+
+
+def _stream_work(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
+    work = work_dir or scratch_path(spark, name)
+    return f"{work}/output", f"{work}/checkpoint"
+
+
+def stream_clean_trips(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Clean raw files as they arrive, appending to a Parquet folder."""
+    out, ckpt = _stream_work(spark, "stream_clean_trips", work_dir)
+    raw = _stream.raw_trip_stream(spark, data_dir, RAW_FILE_GLOB)
+    _stream.stream_clean_trips(raw, out, ckpt).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_hourly_demand(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Hourly valid trips and revenue, maintained as raw files arrive."""
+    out, ckpt = _stream_work(spark, "stream_hourly_demand", work_dir)
+    raw = _stream.raw_trip_stream(spark, data_dir, RAW_FILE_GLOB)
+    _stream.stream_hourly_demand(raw, out, ckpt).awaitTermination()
+    return _stream.hourly_demand_result(spark, out)
+
+
+def stream_anomaly_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Anomalous raw rows per pickup date, maintained as raw files arrive."""
+    out, ckpt = _stream_work(spark, "stream_anomaly_monitor", work_dir)
+    raw = _stream.raw_trip_stream(spark, data_dir, RAW_FILE_GLOB)
+    _stream.stream_anomaly_monitor(raw, out, ckpt).awaitTermination()
+    return _stream.anomaly_monitor_result(spark, out)
+
+
+def stream_late_trip_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Valid trips that arrived after their pickup hour was already closed."""
+    out, ckpt = _stream_work(spark, "stream_late_trip_audit", work_dir)
+    raw = _stream.raw_trip_stream(spark, data_dir, RAW_FILE_GLOB, arrival=True)
+    _stream.stream_late_trip_audit(raw, out, ckpt).awaitTermination()
+    return _stream.late_trip_audit_result(spark, out)
+
+
+def late_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late-arrival audit of one delivery in batch, in file order."""
+    t = _t(spark, data_dir)
+    raw = _normalize(_arrival.with_arrival_order(_read_raw(spark, t.path("trip_records"))))
+    valid = _clean.clean_trips(raw, t.start, t.end).where("NOT is_negative_transaction")
+    return _arrival.late_arrivals(valid)
