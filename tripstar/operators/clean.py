@@ -36,10 +36,17 @@ def _bound(value: str | _dt.datetime) -> Column:
     return ntz(value)
 
 
-def in_period(start=DEFAULT_START, end=DEFAULT_END) -> Column:
-    """start <= pickup < end; a missing pickup is outside every period."""
+def period_filter(start=DEFAULT_START, end=DEFAULT_END) -> Column:
+    """start <= pickup < end as plain comparisons, so ``where`` pushes them into
+    the Parquet scan (row groups outside the period are skipped); a missing
+    pickup fails both, as a filter treats NULL as false."""
     pickup = F.col(PICKUP)
-    return flag((pickup >= _bound(start)) & (pickup < _bound(end)))
+    return (pickup >= _bound(start)) & (pickup < _bound(end))
+
+
+def in_period(start=DEFAULT_START, end=DEFAULT_END) -> Column:
+    """start <= pickup < end as a never-NULL flag, for counting."""
+    return flag(period_filter(start, end))
 
 
 def not_positive_duration() -> Column:
@@ -103,7 +110,7 @@ def clean_trips(raw: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFra
     raw rows are all kept. Anomalies stay flagged rather than removed.
     """
     flagged = add_duration(add_quality_flags(raw))
-    kept = flagged.where(in_period(start, end)).where(~F.col("is_invalid_duration"))
+    kept = flagged.where(period_filter(start, end)).where(~F.col("is_invalid_duration"))
     return add_efficiency(add_calendar(kept))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.expressions import to_measure
+from tripstar.plans.joins import sized_broadcast
 from tripstar.schemas import FACT_FIELDS, FACT_RENAMES, MEASURE_TYPE
 
 # Low bits of monotonically_increasing_id() that hold the record number within
@@ -58,9 +59,9 @@ def assign_trip_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
 
     Each row's position inside its input partition comes from
     ``monotonically_increasing_id``; a small per-partition count table (one row
-    per partition, so its size is bounded by the partition count, known before
-    any job runs) gives each partition its running offset. That table is
-    broadcast back, so the fact itself is never shuffled. Ids are repeatable
+    per input partition) gives each partition its running offset. That table
+    is broadcast back after a size check, so the fact itself is never
+    shuffled. Ids are repeatable
     for the same input files, which matters when a lost task is recomputed:
     call this on a plan that reads stored files, not on a shuffled result.
     """
@@ -72,9 +73,7 @@ def assign_trip_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    partitions = df.rdd.getNumPartitions()
-    small = F.broadcast(offsets) if partitions <= 5_000_000 else offsets
-    joined = tagged.join(small, "_pid", "left")
+    joined = tagged.join(sized_broadcast(offsets), "_pid", "left")
     ids = (F.col("_offset") + F.col("_local") + 1).cast("bigint").alias(id_col)
     return joined.select(ids, *[F.col(c) for c in df.columns])
 
