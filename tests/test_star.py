@@ -114,3 +114,14 @@ def test_dashboard_views_are_queryable_by_name(spark, tiny, workdir):
     assert spark.sql("SELECT SUM(trips) FROM dashboard_hourly").first()[0] == spark.sql(
         "SELECT total_trips FROM dashboard_kpis"
     ).first()[0]
+
+
+def test_reports_over_the_published_star_match_raw(spark, tiny, workdir):
+    from tripstar.__main__ import STAR_REPORTS, star_report
+
+    jobs.load_star_schema(spark, tiny, root=workdir)
+    for name in STAR_REPORTS:
+        from_star = star_report(spark, name, workdir)
+        from_raw = getattr(jobs, name)(spark, tiny)
+        assert from_star.columns == from_raw.columns, name
+        assert sorted(map(repr, from_star.collect())) == sorted(map(repr, from_raw.collect())), name
