@@ -77,7 +77,8 @@ def test_failed_validation_publishes_nothing(spark, tiny, workdir):
     fresh_root = f"{workdir}/fresh"
     with pytest.raises(star.StarValidationError, match="fk_missing"):
         star.load_star_schema(spark, t.path("trip_records"), broken_lookup, [], fresh_root)
-    assert star.published_paths(spark, fresh_root) == {}
+    # Only the empty tables created before the load are published.
+    assert all(df.count() == 0 for df in star.read_star(spark, fresh_root).values())
     # Dimensions only grow, so the same broken lookup cannot break a loaded star.
     again = star.load_star_schema(spark, t.path("trip_records"), broken_lookup, [], workdir)
     assert dict(again.collect()) == good
@@ -92,6 +93,14 @@ def test_missing_raw_column_stops_the_load(spark, tiny, workdir):
     assert star.published_paths(spark, f"{workdir}/star") == {}
 
 
+def test_create_star_schema_only_adds_absent_tables(spark, workdir):
+    assert star.create_star_schema(spark, workdir) == ["fact_trips", "dim_location", "dim_payment", "dim_datetime"]
+    assert star.create_star_schema(spark, workdir) == []
+    tables = star.register_star_views(spark, workdir)
+    assert spark.sql("SELECT COUNT(*) FROM fact_trips").first()[0] == 0
+    assert tables["dim_location"].columns == ["location_id", "borough", "zone", "service_zone"]
+
+
 def test_validation_reports_every_rule(spark, tiny):
     report = jobs.validate_star_schema(spark, tiny).collect()
     rules = {(r["rule"], r["table_name"], r["column_name"]) for r in report}
