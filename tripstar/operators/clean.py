@@ -58,60 +58,60 @@ def keep_condition(start=DEFAULT_START, end=DEFAULT_END) -> Column:
     return in_period(start, end) & ~not_positive_duration()
 
 
-def add_quality_flags(df: DataFrame) -> DataFrame:
+def quality_flags() -> dict[str, Column]:
     """Refund, zero-distance and zero-passenger flags; a missing input gives false."""
-    return df.withColumns(
-        {
-            "is_negative_transaction": flag(F.col("fare_amount") < 0),
-            "is_zero_distance": flag(F.col("trip_distance") == 0),
-            "is_zero_passenger": flag(F.col("passenger_count") == 0),
-        }
-    )
+    return {
+        "is_negative_transaction": flag(F.col("fare_amount") < 0),
+        "is_zero_distance": flag(F.col("trip_distance") == 0),
+        "is_zero_passenger": flag(F.col("passenger_count") == 0),
+    }
 
 
-def add_duration(df: DataFrame) -> DataFrame:
+def duration_columns() -> dict[str, Column]:
+    """Fractional minutes from pickup to dropoff and the non-positive flag."""
     minutes = duration_minutes(PICKUP, DROPOFF)
-    return df.withColumn("trip_duration_minutes", minutes).withColumn(
-        "is_invalid_duration", flag(F.col("trip_duration_minutes") <= 0)
-    )
+    return {"trip_duration_minutes": minutes, "is_invalid_duration": flag(minutes <= 0)}
 
 
-def add_calendar(df: DataFrame) -> DataFrame:
+def calendar_columns() -> dict[str, Column]:
     pickup = F.col(PICKUP)
-    return df.withColumns(
-        {
-            "pickup_date": F.to_date(pickup),
-            "pickup_hour": F.hour(pickup),
-            "day_of_week": day_name(pickup),
-            "is_weekend": is_weekend(pickup),
-        }
-    ).withColumn("time_period", time_period("pickup_hour"))
+    return {
+        "pickup_date": F.to_date(pickup),
+        "pickup_hour": F.hour(pickup),
+        "day_of_week": day_name(pickup),
+        "is_weekend": is_weekend(pickup),
+        "time_period": time_period(F.hour(pickup)),
+    }
 
 
-def add_efficiency(df: DataFrame) -> DataFrame:
+def efficiency_columns() -> dict[str, Column]:
+    """Ratios with a guarded denominator; reads ``trip_duration_minutes``."""
     distance = F.col("trip_distance")
-    fare = F.col("fare_amount")
     minutes = F.col("trip_duration_minutes")
-    return df.withColumns(
-        {
-            "revenue_per_mile": positive_ratio(F.col("total_amount"), distance),
-            "tip_percentage": positive_ratio(F.col("tip_amount"), fare) * 100,
-            "average_speed_mph": F.when(minutes > 0, distance / (minutes / 60)),
-        }
-    )
+    return {
+        "revenue_per_mile": positive_ratio(F.col("total_amount"), distance),
+        "tip_percentage": positive_ratio(F.col("tip_amount"), F.col("fare_amount")) * 100,
+        "average_speed_mph": F.when(minutes > 0, distance / (minutes / 60)),
+    }
+
+
+def _with(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    return df.select("*", *[c.alias(name) for name, c in columns.items()])
 
 
 def clean_trips(raw: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Cleaned trips for ``[start, end)`` from raw trips whose NaN is already NULL.
 
-    Output: the raw columns unchanged, followed by the three quality flags,
-    ``trip_duration_minutes``, ``is_invalid_duration`` (false on every kept
-    row), the calendar parts, ``time_period`` and the three ratios. Repeated
-    raw rows are all kept. Anomalies stay flagged rather than removed.
+    Output: the raw columns unchanged (and any extra input columns), followed
+    by the three quality flags, ``trip_duration_minutes``,
+    ``is_invalid_duration`` (false on every kept row), the calendar parts,
+    ``time_period`` and the three ratios. Repeated raw rows are all kept.
+    Anomalies stay flagged rather than removed. Two projections around one
+    filter, so the plan stays small and fuses into one generated stage.
     """
-    flagged = add_duration(add_quality_flags(raw))
-    kept = flagged.where(period_filter(start, end)).where(~F.col("is_invalid_duration"))
-    return add_efficiency(add_calendar(kept))
+    flagged = _with(raw, {**quality_flags(), **duration_columns()})
+    kept = flagged.where(period_filter(start, end) & ~F.col("is_invalid_duration"))
+    return _with(kept, {**calendar_columns(), **efficiency_columns()})
 
 
 def audit_counts(raw: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
