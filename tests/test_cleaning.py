@@ -123,3 +123,16 @@ def test_repeats_are_kept(spark):
 def test_cleaning_never_shuffles(spark, edge_raw):
     plan = clean_trips(edge_raw)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    # 01:30 to 03:30 on the night New York clocks jump forward: still two hours.
+    row = _row(1, "2025-03-09 01:30:00", 7200, 4.0, 10.0, 1.0, 12.0, 1.0)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = clean_trips(raw_rows(spark, [row]), "2025-03-01 00:00:00", "2025-04-01 00:00:00").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert r["trip_duration_minutes"] == 120.0
+    assert r["average_speed_mph"] == 2.0
