@@ -139,7 +139,7 @@ def zone_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with dense trip ids 1..n."""
-    return _fact.assign_trip_ids(_t(spark, data_dir).fact)
+    return _fact.assign_trip_ids(_t(spark, data_dir).fact_rows)
 
 
 # Reports.
@@ -302,7 +302,7 @@ def clean_trips(spark: SparkSession, data_dir: str, out_path: str | None = None)
     and return the cleaned rows as read back; counts are logged."""
     t = _t(spark, data_dir)
     out = out_path or scratch_path(spark, "cleaned_trips")
-    result = _sinks.write_cleaned(t.raw, out, t.start, t.end)
+    result = _sinks.write_cleaned(t.raw, out, t.start, t.end, min_files=spark.sparkContext.defaultParallelism)
     _log.info(
         "cleaned %s: original %d, cleaned %d, removed %d",
         out,
@@ -320,7 +320,7 @@ def _one_count(spark: SparkSession, name: str, n: int) -> DataFrame:
 def export_trips_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write cleaned trips as a CSV extract; one row with rows_written."""
     out = out_path or scratch_path(spark, "trips_csv")
-    n = _sinks.export_trips_csv(_t(spark, data_dir).cleaned, out)
+    n = _sinks.export_trips_csv(_t(spark, data_dir).cleaned_rows, out)
     return _one_count(spark, "rows_written", n)
 
 
@@ -334,7 +334,7 @@ def export_zones_csv(spark: SparkSession, data_dir: str, out_path: str | None =
 def write_fact_layout(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the fact partitioned by pickup date; rows per date as read back."""
     out = out_path or scratch_path(spark, "fact_layout")
-    _sinks.write_fact_layout(_fact.assign_trip_ids(_t(spark, data_dir).fact), out)
+    _sinks.write_fact_layout(_fact.assign_trip_ids(_t(spark, data_dir).fact_rows), out)
     return _sinks.rows_per_date(spark, out)
 
 
@@ -357,7 +357,7 @@ def write_fact_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
         url = f"jdbc:derby:memory:tripstar_{uuid.uuid4().hex[:8]};create=true"
         props["driver"] = DEFAULT_JDBC_DRIVER
     table = table or spark.conf.get(JDBC_TABLE_SETTING, None) or "fact_trips"
-    fact = _fact.assign_trip_ids(_t(spark, data_dir).fact)
+    fact = _fact.assign_trip_ids(_t(spark, data_dir).fact_rows)
     n = _sinks.write_jdbc(fact, url, table, batch_size=10_000, properties=props)
     return _one_count(spark, "rows_written", n)
 

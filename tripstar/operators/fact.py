@@ -61,9 +61,10 @@ def assign_trip_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
     ``monotonically_increasing_id``; a small per-partition count table (one row
     per input partition) gives each partition its running offset. That table
     is broadcast back after a size check, so the fact itself is never
-    shuffled. Ids are repeatable
-    for the same input files, which matters when a lost task is recomputed:
-    call this on a plan that reads stored files, not on a shuffled result.
+    shuffled. A recomputed task must see the same rows in the same
+    partition, so call this on a plan whose partitions are reproducible: a
+    file scan (and row-local steps after it), or a round-robin repartition of
+    one, which sorts each split before dealing. Not on a hash-shuffled result.
     """
     pid = F.spark_partition_id()
     local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _RECORD_BITS) - 1))

@@ -22,7 +22,7 @@ from tripstar.operators.dimensions import (
     merge_dim_location,
 )
 from tripstar.operators.fact import conform_fact
-from tripstar.sources.trips import read_trips, read_trips_raw
+from tripstar.sources.trips import read_trips, read_trips_raw, spread_small_input
 from tripstar.sources.zones import zone_lookup
 
 TRIPS = "trip_records"
@@ -56,6 +56,17 @@ class TripTables:
     def cleaned(self) -> DataFrame:
         return clean_trips(self.raw, self.start, self.end)
 
+    @cached_property
+    def cleaned_rows(self) -> DataFrame:
+        """Cleaned trips for jobs that write every row and column; a raw input
+        read in only a few splits is first spread over the cores."""
+        return clean_trips(spread_small_input(self.raw), self.start, self.end)
+
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """Fact columns for jobs that write every fact row (see ``cleaned_rows``)."""
+        return conform_fact(self.cleaned_rows)
+
     @cached_property
     def fact(self) -> DataFrame:
         """Fact columns without ids; reports never read the id."""
