@@ -28,6 +28,7 @@ from tripstar.session import scratch_path
 from tripstar.sources import sinks as _sinks
 from tripstar.sources.trips import normalize_missing as _normalize
 from tripstar.sources.trips import read_trips_raw as _read_raw
+from tripstar.sources.trips import spread_partitions as _spread_partitions
 from tripstar.streaming import trips as _stream
 from tripstar.tables import TripTables
 
@@ -302,7 +303,7 @@ def clean_trips(spark: SparkSession, data_dir: str, out_path: str | None = None)
     and return the cleaned rows as read back; counts are logged."""
     t = _t(spark, data_dir)
     out = out_path or scratch_path(spark, "cleaned_trips")
-    result = _sinks.write_cleaned(t.raw, out, t.start, t.end, min_files=spark.sparkContext.defaultParallelism)
+    result = _sinks.write_cleaned(t.raw, out, t.start, t.end, min_files=_spread_partitions(spark))
     _log.info(
         "cleaned %s: original %d, cleaned %d, removed %d",
         out,
