@@ -31,7 +31,8 @@ def _row(n, pickup, secs, distance, fare, tip, total, passengers):
     }
 
 
-# Number, pickup, seconds to dropoff, distance, fare, tip, total, passengers.
+# Made-up trips for the test: number, pickup, seconds to dropoff, distance,
+# fare, tip, total, passengers.
 EDGE_ROWS = [
     (1, "2025-01-01 00:00:00", 900, 3.0, 10.0, 2.0, 15.0, 1.0),
     (2, "2024-12-31 23:59:59", 900, 3.0, 10.0, 2.0, 15.0, 1.0),

@@ -14,6 +14,7 @@ D = dt.date(2025, 1, 6)
 T = dt.datetime(2025, 1, 6, 9, 0)
 
 
+# Fact rows below are made up for the test, several deliberately broken.
 def fact_row(trip_id, pu=1, do=1, pay=1, pickup=T, day="Monday", period="Morning"):
     values = {f.name: None for f in FACT_SCHEMA.fields}
     values.update(
