@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tripstar.functions.expressions import duration_minutes, epoch_seconds, flag, ntz
+from tripstar.functions.expressions import duration_minutes, epoch_seconds, flag, is_missing, ntz
 from tripstar.operators.clean import DEFAULT_END, DEFAULT_START
 
 PICKUP = "tpep_pickup_datetime"
@@ -44,8 +44,7 @@ def _is_double(df: DataFrame, c: str) -> bool:
 
 
 def _missing(df: DataFrame, c: str) -> Column:
-    col = F.col(c)
-    return (col.isNull() | F.isnan(col)) if _is_double(df, c) else col.isNull()
+    return is_missing(c, _is_double(df, c))
 
 
 def profile_counts(df: DataFrame, distinct_columns=("PULocationID", "DOLocationID")) -> DataFrame:
