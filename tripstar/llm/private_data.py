@@ -133,27 +133,37 @@ def disclosing_terms(
         .where("term != '' and not contains(entity, term)"),
         "terms-with-entities",
     )
+    all_texts = texts.agg(F.countDistinct("text_hash")).first()[0]
+
+    def disclosure(term_texts: str) -> Column:
+        shared = F.log(F.col("both") * F.lit(float(all_texts)) / (F.col(term_texts) * F.col("entity_texts")))
+        return shared / F.log(F.lit(float(all_texts)) / F.col("entity_texts"))
+
+    # Texts with any entity already show most common words to be too common. The
+    # rest are counted in all other texts as well.
+    seen = holding.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("seen_texts"))
     pairs = stage(
         together.groupBy("entity", "term")
         .agg(F.count("*").alias("both"), F.first("entity_texts").alias("entity_texts"))
-        .where(F.col("both") >= min_texts),
+        # An entity in every text has no content to disclose.
+        .where((F.col("both") >= min_texts) & (F.col("entity_texts") < all_texts))
+        .join(seen, "term")
+        .where(disclosure("seen_texts") >= generalise_at),
         "term-entity-pairs",
     )
     candidates = sized_broadcast(pairs.select("term").distinct(), BROADCAST_ROWS)
-    term_texts = (
-        texts.select("text_hash", F.explode(words).alias("term"))
+    elsewhere = (
+        texts.where(F.size(entity_spans(F.col("body"))) == 0)
+        .select("text_hash", F.explode(words).alias("term"))
         .join(candidates, "term", "left_semi")
-        .groupBy("term").agg(F.countDistinct("text_hash").alias("term_texts"))
+        .groupBy("term").agg(F.countDistinct("text_hash").alias("other_texts"))
     )
-    all_texts = texts.agg(F.countDistinct("text_hash")).first()[0]
-    shared = F.log(F.col("both") * F.lit(float(all_texts)) / (F.col("term_texts") * F.col("entity_texts")))
-    content = F.log(F.lit(float(all_texts)) / F.col("entity_texts"))
-    # An entity in every text has no content to disclose.
-    strong = (
-        pairs.join(term_texts, "term")
-        .where("entity_texts < " + str(all_texts))
-        .select("entity", "term", (shared / content).alias("disclosure"))
-        .where(F.col("disclosure") >= generalise_at)
+    strong = stage(
+        pairs.join(elsewhere, "term", "left")
+        .withColumn("term_texts", F.col("seen_texts") + F.coalesce("other_texts", F.lit(0)))
+        .select("entity", "term", disclosure("term_texts").alias("disclosure"))
+        .where(F.col("disclosure") >= generalise_at),
+        "disclosing-terms",
     )
     return (
         together.join(strong, ["entity", "term"])
