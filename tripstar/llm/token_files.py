@@ -20,6 +20,7 @@ left behind is never read.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -40,8 +41,12 @@ from tripstar.plans.joins import sized_broadcast
 from tripstar.session import scratch_path
 
 NO_KEY = -(2**63)
-# Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 600_000
+# Distinct words whose ids a Python worker remembers before it drops rare ones.
+REMEMBERED_WORDS = 700_000
+# Words encoded as one text, and the control character that separates their ids.
+WORDS_AT_ONCE = 50
+MARK = "\x01"
+SENTENCE_MARKS = ".,;:!?"
 
 
 def masked_checksum(data: bytes) -> int:
@@ -90,23 +95,52 @@ class TextEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.by_word = self._pack([" a \n b", "a"])[0] == b"".join(self._pack(["a", "b"]))
+        a, b, mark, text = self._ids(["a", "b", MARK, f" a \n {MARK} b"])
+        self.by_word = len(mark) == 1 and np.array_equal(text, np.concatenate([a, mark, b]))
+        self.mark = mark[0]
+        # Whether a word and the sentence marks behind it are always encoded apart.
+        spans = re.compile(f"[^\\W\\d_][{SENTENCE_MARKS}]").search
+        apart = np.array_equal(self._ids(["a."])[0], np.concatenate(self._ids(["a", "."])))
+        self.words_end = apart and not any(map(spans, self.tokenizer.get_vocab()))
         self.words: dict[str, bytes] = {}
 
-    def _pack(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in encoded]
+        return [np.array(e.ids, f"<u{self.width}") for e in encoded]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words, encoding a word once for all marks behind it."""
+        parts = {}
+        if self.words_end:
+            for w in words:
+                stem = w.rstrip(SENTENCE_MARKS)
+                if len(stem) < len(w) and stem[-1:].isalpha():
+                    parts[w] = stem, w[len(stem) :]
+        self._encode_words((words - parts.keys()).union(*parts.values()).difference(self.words))
+        self.words.update((w, self.words[stem] + self.words[marks]) for w, (stem, marks) in parts.items())
+
+    def _encode_words(self, words: set[str]) -> None:
+        """Remember the ids of words, encoded many at a time with a mark after each."""
+        plain = [w for w in words if MARK not in w]
+        rows = [plain[i : i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
+        for row, ids in zip(rows, self._ids([f" {MARK} ".join([*row, ""]) for row in rows])):
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(row, (self.width * np.flatnonzero(ids == self.mark)).tolist()):
+                self.words[word] = packed[start:end]
+                start = end + self.width
+        marked = [w for w in words if MARK in w]
+        self.words.update(zip(marked, (ids.tobytes() for ids in self._ids(marked))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
-            return self._pack(texts)
+            return [ids.tobytes() for ids in self._ids(texts)]
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.words))
-        self.words.update(zip(new, self._pack(new)))
-        packed = [b"".join([self.words[w] for w in words]) for words in split]
+        distinct = set().union(*split)
         if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        return packed
+            self.words = {w: self.words[w] for w in distinct.intersection(self.words)}
+        self._learn(distinct.difference(self.words))
+        words = self.words
+        return [b"".join([words[w] for w in row]) for row in split]
 
 
 @lru_cache(maxsize=1)
