@@ -10,10 +10,12 @@ their own, each distinct one once.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from array import array
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,12 +30,20 @@ MARKER = "▁"
 UNKNOWN_PENALTY = -10.0
 # Scores are kept to 1 / SCORE_UNIT: sums are then exact, and ties repeatable.
 SCORE_UNIT = 2.0**20
-# Distinct segments whose ids a Python worker remembers.
+# Marks that often follow a word directly.
+SENTENCE_MARKS = ".,;:!?"
+# Distinct segments whose ids a Python worker remembers before it drops rare ones.
 REMEMBERED_SEGMENTS = 500_000
 
 _PIECE = model_format.ModelProto.SentencePiece
 
 
+@lru_cache(maxsize=2)
+def _remembered(digest: str) -> dict[str, bytes]:
+    """The packed ids of segments that this process has met, for one model."""
+    return {}
+
+
 @dataclass
 class UnigramModel:
     """Pieces with log scores, ready to encode and decode.
@@ -53,10 +63,8 @@ class UnigramModel:
     leading_marker: bool
     one_space: bool
     segment: str
-    remembered: dict[str, bytes] = field(default_factory=dict)
-
-    def __getstate__(self):
-        return {**self.__dict__, "remembered": {}}
+    words_end: bool
+    digest: str
 
     def _matches(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, id) of every piece that occurs in ``data``.
@@ -139,22 +147,35 @@ class UnigramModel:
         packed, ends = result.astype(np.int32).tobytes(), ends.tolist()
         return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
+    def _learn(self, known: dict[str, bytes], segments: set[str]) -> None:
+        """Add new segments' ids to ``known``, encoding a word once for all marks behind it."""
+        parts = {}
+        if self.words_end:
+            for s in segments:
+                word = s.rstrip(SENTENCE_MARKS)
+                if len(word) < len(s) and word[-1:].isalpha():
+                    parts[s] = word, s[len(word) :]
+        whole = list((segments - parts.keys()).union(*parts.values()).difference(known))
+        if whole:
+            known.update(zip(whole, self.segment_ids([s.encode("utf-8", "replace") for s in whole])))
+        known.update((s, known[word] + known[marks]) for s, (word, marks) in parts.items())
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of whole texts."""
-        known, split = self.remembered, re.compile(self.segment, re.DOTALL).findall
+        known, split = _remembered(self.digest), re.compile(self.segment, re.DOTALL).findall
         parts = []
         for text in texts:
             if self.one_space:
                 text = re.sub(" +", " ", text).strip(" ")
             marked = (MARKER if self.leading_marker and text else "") + text.replace(" ", MARKER)
             parts.append(split(marked))
-        new = list(set().union(*parts).difference(known))
-        if new:
-            known.update(zip(new, self.segment_ids([s.encode("utf-8", "replace") for s in new])))
-        result = [np.frombuffer(b"".join([known[s] for s in segments]), np.int32) for segments in parts]
+        distinct = set().union(*parts)
         if len(known) > REMEMBERED_SEGMENTS:
+            common = {s: known[s] for s in distinct.intersection(known)}
             known.clear()
-        return result
+            known.update(common)
+        self._learn(known, distinct.difference(known))
+        return [np.frombuffer(b"".join([known[s] for s in segments]), np.int32) for segments in parts]
 
     def decode(self, ids) -> str:
         """The text that ids stand for; markers become spaces again."""
@@ -199,7 +220,10 @@ def build_model(model: model_format.ModelProto) -> UnigramModel:
     bytes_ = {surfaces[i][0]: i for i, p in enumerate(model.pieces) if p.type == _PIECE.BYTE}
     if len(bytes_) < 256:
         raise ValueError("the model has no piece for every byte, so it cannot spell unknown characters")
-    inner_marker = any(MARKER in p.piece.lstrip(MARKER) for p in model.pieces)
+    # Where no piece can span two characters, a text falls apart between them.
+    several = [p.piece for p in model.pieces if p.type in normal and len(p.piece) > 1]
+    inner_marker = any(MARKER in p.lstrip(MARKER) for p in several)
+    newline = "" if any("\n" in p for p in several) else "\n"
     base, check, piece = _double_array(words)
     return UnigramModel(
         base=base,
@@ -211,7 +235,9 @@ def build_model(model: model_format.ModelProto) -> UnigramModel:
         unknown_score=lowest + UNKNOWN_PENALTY,
         leading_marker=model.normalizer_spec.add_dummy_prefix,
         one_space=model.normalizer_spec.remove_extra_whitespaces,
-        segment=".+" if inner_marker else f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+",
+        segment=".+" if inner_marker else f"{MARKER}+[^{MARKER}{newline}]*|[^{MARKER}{newline}]+|\n",
+        words_end=not any(re.search(f"[^\\W\\d_][{SENTENCE_MARKS}]", p) for p in several),
+        digest=hashlib.sha256(model.SerializeToString()).hexdigest(),
     )
 
 
