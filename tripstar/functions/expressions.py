@@ -119,9 +119,18 @@ def order_index(c: str | Column, values: list[str]) -> Column:
     return F.array_position(F.array(*[F.lit(v) for v in values]), col(c))
 
 
-def to_measure(c: str | Column) -> Column:
-    """A double as an exact six-place decimal (half up); NaN and overflow become NULL."""
-    return nan_to_null(c).try_cast(MEASURE_TYPE)
+# Amounts from here on do not fit a stored measure.
+MEASURE_LIMIT = 1e12
+
+
+def to_measure(c: str) -> Column:
+    """A double column as an exact six-place decimal (half up); NaN becomes NULL.
+
+    An amount too large to store raises an error that names the column.
+    """
+    value = nan_to_null(c)
+    problem = F.concat(F.lit(f"{c} is too large for a measure: "), value.cast("string"))
+    return F.when(F.abs(value) >= MEASURE_LIMIT, F.raise_error(problem)).otherwise(value.try_cast(MEASURE_TYPE))
 
 
 def round2(c: Column) -> Column:

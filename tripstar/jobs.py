@@ -2,7 +2,8 @@
 
 These are what a scheduler or ``python -m tripstar`` runs. Each reads the
 folder's raw tables, derives what it needs lazily (see ``tripstar.tables``)
-and returns the result as a DataFrame; jobs that write data say where.
+and returns the result as a DataFrame; jobs that write data say where. Jobs
+over trips take the period as ``start`` (included) and ``end`` (excluded).
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from tripstar.operators import dimensions as _dims
 from tripstar.operators import fact as _fact
 from tripstar.operators import profile as _profile
 from tripstar.operators import validate as _validate
+from tripstar.operators.clean import DEFAULT_END, DEFAULT_START
 from tripstar.plans import dashboard as _dash
 from tripstar.plans import insights as _ins
+from tripstar.plans import monthly as _monthly
 from tripstar.plans import reports as _rep
 from tripstar.plans import star as _star
 from tripstar.schemas import ZONE_LOOKUP_SCHEMA
@@ -35,273 +38,279 @@ from tripstar.tables import TripTables
 _log = logging.getLogger(__name__)
 
 
-def _t(spark: SparkSession, data_dir: str) -> TripTables:
-    return TripTables(spark, data_dir)
+def _t(spark: SparkSession, data_dir: str, start, end) -> TripTables:
+    return TripTables(spark, data_dir, start, end)
 
 
 # Profiling of the raw delivery.
 
 
-def profile_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_raw_trips(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Size, missing values, repeats, payment codes, anomalies and zone cardinality."""
-    return _profile.profile_raw_trips(_t(spark, data_dir).raw)
+    return _profile.profile_raw_trips(_t(spark, data_dir, start, end).raw)
 
 
-def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_schema(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Columns of the raw trip file in order, with their types."""
-    t = _t(spark, data_dir)
+    t = _t(spark, data_dir, start, end)
     return _profile.profile_schema(spark, spark.read.parquet(t.path("trip_records")))
 
 
-def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_describe(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Summary statistics with exact interpolated quartiles."""
-    return _profile.describe(_t(spark, data_dir).raw)
+    return _profile.describe(_t(spark, data_dir, start, end).raw)
 
 
-def approx_profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_profile_describe(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Summary statistics with sketch-based quartiles, for very large inputs."""
-    return _profile.describe(_t(spark, data_dir).raw, approx_accuracy=_ins.APPROX_ACCURACY)
+    return _profile.describe(_t(spark, data_dir, start, end).raw, approx_accuracy=_ins.APPROX_ACCURACY)
 
 
-def profile_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_zone_lookup(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """The lookup's shape and its first five zones."""
-    return _profile.lookup_preview(_t(spark, data_dir).zones)
+    return _profile.lookup_preview(_t(spark, data_dir, start, end).zones)
 
 
-def profile_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_date_range(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Earliest and latest pickup and dropoff in the raw file."""
-    return _profile.date_range(_t(spark, data_dir).raw)
+    return _profile.date_range(_t(spark, data_dir, start, end).raw)
 
 
-def find_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_duplicate_trips(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Raw rows delivered more than once, with their number of copies."""
-    return _profile.duplicate_groups(_t(spark, data_dir).raw)
+    return _profile.duplicate_groups(_t(spark, data_dir, start, end).raw)
 
 
-def anomaly_rates_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_rates_by_vendor(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Raw anomaly counts per meter vendor."""
-    return _profile.anomaly_rates_by_vendor(_t(spark, data_dir).raw)
+    return _profile.anomaly_rates_by_vendor(_t(spark, data_dir, start, end).raw, start, end)
 
 
 # Cleaning.
 
 
-def cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_trips(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Cleaned trips for January 2025, not written anywhere."""
-    return _t(spark, data_dir).cleaned
+    return _t(spark, data_dir, start, end).cleaned
 
 
-def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_audit(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Original, cleaned and removed row counts, from one scan."""
-    return _clean.audit_counts(_t(spark, data_dir).raw)
+    return _clean.audit_counts(_t(spark, data_dir, start, end).raw, start, end)
 
 
-def removed_trips_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+def removed_trips_by_reason(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Rows cleaning removes, counted by the first reason that applies."""
-    return _clean.removed_by_reason(_t(spark, data_dir).raw)
+    return _clean.removed_by_reason(_t(spark, data_dir, start, end).raw, start, end)
 
 
-def anomaly_rates_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_rates_by_zone(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Quality flags and refund share of cleaned trips per pickup zone."""
-    return _ins.anomaly_rates_by_zone(_t(spark, data_dir).cleaned)
+    return _ins.anomaly_rates_by_zone(_t(spark, data_dir, start, end).cleaned)
 
 
 # Dimensions and fact.
 
 
-def read_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_zone_lookup(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """The zone lookup with missing-value tokens as NULL."""
-    return _t(spark, data_dir).zones
+    return _t(spark, data_dir, start, end).zones
 
 
-def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _t(spark, data_dir).stored_locations
+def build_dim_location(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _t(spark, data_dir, start, end).stored_locations
 
 
-def build_dim_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _t(spark, data_dir).dim_datetime
+def build_dim_datetime(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _t(spark, data_dir, start, end).dim_datetime
 
 
-def merge_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_location(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """The stored lookup merged with the later delivery, insert-only."""
-    return _t(spark, data_dir).dim_location
+    return _t(spark, data_dir, start, end).dim_location
 
 
-def dim_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_location_changes(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Where the later delivery disagrees with stored zones."""
-    t = _t(spark, data_dir)
+    t = _t(spark, data_dir, start, end)
     return _dims.location_changes(t.stored_locations, t.zone_revision)
 
 
-def zone_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_name_conflicts(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Zone names shared by several location ids after the merge."""
-    return _dims.zone_name_conflicts(_t(spark, data_dir).dim_location)
+    return _dims.zone_name_conflicts(_t(spark, data_dir, start, end).dim_location)
 
 
-def build_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_fact_trips(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Fact rows with dense trip ids 1..n."""
-    return _fact.assign_trip_ids(_t(spark, data_dir).fact_rows)
+    return _fact.assign_trip_ids(_t(spark, data_dir, start, end).fact_rows)
 
 
 # Reports.
 
 
-def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.overall_kpis(_t(spark, data_dir).fact)
+def overall_kpis(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.overall_kpis(_t(spark, data_dir, start, end).fact)
 
 
-def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.demand_by_hour(_t(spark, data_dir).fact)
+def demand_by_hour(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.demand_by_hour(_t(spark, data_dir, start, end).fact)
 
 
-def demand_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.demand_by_weekday(_t(spark, data_dir).fact)
+def demand_by_weekday(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.demand_by_weekday(_t(spark, data_dir, start, end).fact)
 
 
-def demand_by_time_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.demand_by_time_period(_t(spark, data_dir).fact)
+def demand_by_time_period(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.demand_by_time_period(_t(spark, data_dir, start, end).fact)
 
 
-def top_zones_by_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def top_zones_by_trips(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _rep.top_zones_by_trips(t.fact, t.dim_location)
 
 
-def top_zones_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def top_zones_by_revenue(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _rep.top_zones_by_revenue(t.fact, t.dim_location)
 
 
-def busy_low_revenue_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def busy_low_revenue_zones(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _rep.busy_low_revenue_zones(t.fact, t.dim_location)
 
 
-def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def payment_mix(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _rep.payment_mix(t.fact, t.dim_payment)
 
 
-def tips_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def tips_by_payment(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _rep.tips_by_payment(t.fact, t.dim_payment)
 
 
-def airport_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.airport_split(_t(spark, data_dir).fact)
+def airport_split(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.airport_split(_t(spark, data_dir, start, end).fact)
 
 
-def distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.distance_bands(_t(spark, data_dir).fact)
+def distance_bands(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.distance_bands(_t(spark, data_dir, start, end).fact)
 
 
-def hourly_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.hourly_efficiency(_t(spark, data_dir).fact)
+def hourly_efficiency(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.hourly_efficiency(_t(spark, data_dir, start, end).fact)
 
 
-def top_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def top_corridors(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _rep.top_corridors(t.fact, t.dim_location)
 
 
-def weekend_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.weekend_split(_t(spark, data_dir).fact)
+def weekend_split(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.weekend_split(_t(spark, data_dir, start, end).fact)
 
 
-def passenger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.passenger_profile(_t(spark, data_dir).fact)
+def passenger_profile(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.passenger_profile(_t(spark, data_dir, start, end).fact)
 
 
-def negative_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.negative_transactions(_t(spark, data_dir).fact)
+def negative_transactions(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.negative_transactions(_t(spark, data_dir, start, end).fact)
 
 
-def zero_distance_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.zero_distance_trips(_t(spark, data_dir).fact)
+def zero_distance_trips(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.zero_distance_trips(_t(spark, data_dir, start, end).fact)
 
 
-def period_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.period_validation(_t(spark, data_dir).fact)
+def period_validation(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _rep.period_validation(_t(spark, data_dir, start, end).fact)
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def revenue_concentration(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _rep.revenue_concentration(t.fact, t.dim_location)
 
 
 # Dashboard datasets.
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash.dashboard_kpis(_t(spark, data_dir).fact)
+def dashboard_kpis(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _dash.dashboard_kpis(_t(spark, data_dir, start, end).fact)
 
 
-def dashboard_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash.dashboard_hourly(_t(spark, data_dir).fact)
+def dashboard_hourly(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _dash.dashboard_hourly(_t(spark, data_dir, start, end).fact)
 
 
-def dashboard_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def dashboard_zones(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _dash.dashboard_zones(t.fact, t.dim_location)
 
 
-def dashboard_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def dashboard_payment(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _dash.dashboard_payment(t.fact, t.dim_payment)
 
 
-def dashboard_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash.dashboard_airport(_t(spark, data_dir).fact)
+def dashboard_airport(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _dash.dashboard_airport(_t(spark, data_dir, start, end).fact)
 
 
-def dashboard_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def dashboard_corridors(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _dash.dashboard_corridors(t.fact, t.dim_location)
 
 
 # Drill-down views.
 
 
-def hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ins.hour_weekday_heatmap(_t(spark, data_dir).fact)
+def hour_weekday_heatmap(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _ins.hour_weekday_heatmap(_t(spark, data_dir, start, end).fact)
 
 
-def revenue_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def revenue_by_date(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _ins.revenue_by_date(t.fact, t.dim_datetime)
 
 
-def daily_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def daily_zone_demand(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _ins.daily_zone_demand(t.fact, t.dim_location)
 
 
-def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def borough_flow_matrix(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _ins.borough_flow_matrix(t.fact, t.dim_location)
 
 
-def payment_mix_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def payment_mix_by_zone(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = _t(spark, data_dir, start, end)
     return _ins.payment_mix_by_zone(t.fact, t.dim_payment)
 
 
-def approx_fare_quantiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ins.approx_fare_quantiles_by_zone(_t(spark, data_dir).fact)
+def approx_fare_quantiles_by_zone(
+    spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
+    return _ins.approx_fare_quantiles_by_zone(_t(spark, data_dir, start, end).fact)
 
 
-def approx_duration_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ins.approx_duration_quantiles_by_hour(_t(spark, data_dir).fact)
+def approx_duration_quantiles_by_hour(
+    spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
+    return _ins.approx_duration_quantiles_by_hour(_t(spark, data_dir, start, end).fact)
 
 
 # Jobs that write. Output goes to a new folder under the session's shared
 # checkpoint folder (``spark.checkpoint.dir``) unless a path is given.
 
 
-def clean_trips(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def clean_trips(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
     """Clean January 2025 into Parquet (replacing earlier output at that path)
     and return the cleaned rows as read back; counts are logged."""
-    t = _t(spark, data_dir)
+    t = _t(spark, data_dir, start, end)
     out = out_path or scratch_path(spark, "cleaned_trips")
     result = _sinks.write_cleaned(t.raw, out, t.start, t.end, min_files=_spread_partitions(spark))
     _log.info(
@@ -318,24 +327,28 @@ def _one_count(spark: SparkSession, name: str, n: int) -> DataFrame:
     return spark.createDataFrame([(n,)], StructType([StructField(name, LongType())]))
 
 
-def export_trips_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def export_trips_csv(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
     """Write cleaned trips as a CSV extract; one row with rows_written."""
     out = out_path or scratch_path(spark, "trips_csv")
-    n = _sinks.export_trips_csv(_t(spark, data_dir).cleaned_rows, out)
+    n = _sinks.export_trips_csv(_t(spark, data_dir, start, end).cleaned_rows, out)
     return _one_count(spark, "rows_written", n)
 
 
 def export_zones_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the lookup as a CSV extract and return it as read back."""
     out = out_path or scratch_path(spark, "zones_csv")
-    _sinks.export_zones_csv(_t(spark, data_dir).zones, out)
+    _sinks.export_zones_csv(_t(spark, data_dir, DEFAULT_START, DEFAULT_END).zones, out)
     return _sinks.read_csv(spark, out, ZONE_LOOKUP_SCHEMA)
 
 
-def write_fact_layout(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def write_fact_layout(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
     """Write the fact partitioned by pickup date; rows per date as read back."""
     out = out_path or scratch_path(spark, "fact_layout")
-    _sinks.write_fact_layout(_fact.assign_trip_ids(_t(spark, data_dir).fact_rows), out)
+    _sinks.write_fact_layout(_fact.assign_trip_ids(_t(spark, data_dir, start, end).fact_rows), out)
     return _sinks.rows_per_date(spark, out)
 
 
@@ -345,7 +358,9 @@ JDBC_URL_SETTING = "spark.tripstar.jdbc.url"
 JDBC_TABLE_SETTING = "spark.tripstar.jdbc.table"
 
 
-def write_fact_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, table: str | None = None) -> DataFrame:
+def write_fact_jdbc(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str | None = None, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
     """Append fact rows to a relational table in batches of 10,000.
 
     The target comes from the arguments, else from the session settings
@@ -358,45 +373,75 @@ def write_fact_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
         url = f"jdbc:derby:memory:tripstar_{uuid.uuid4().hex[:8]};create=true"
         props["driver"] = DEFAULT_JDBC_DRIVER
     table = table or spark.conf.get(JDBC_TABLE_SETTING, None) or "fact_trips"
-    fact = _fact.assign_trip_ids(_t(spark, data_dir).fact_rows)
+    fact = _fact.assign_trip_ids(_t(spark, data_dir, start, end).fact_rows)
     n = _sinks.write_jdbc(fact, url, table, batch_size=10_000, properties=props)
     return _one_count(spark, "rows_written", n)
 
 
-def staged_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def staged_star(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> dict[str, DataFrame]:
     """The star a first load of this folder would publish, built lazily."""
-    t = _t(spark, data_dir)
+    t = _t(spark, data_dir, start, end)
     current = _star.read_star(spark, scratch_path(spark, "empty_star"))
     return _star.stage_star(spark, t.cleaned, t.zones, [t.zone_revision], current)
 
 
-def validate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_star_schema(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Key, NOT NULL, length and reference checks of the staged star."""
-    return _validate.validate_star(staged_star(spark, data_dir))
+    return _validate.validate_star(staged_star(spark, data_dir, start, end))
 
 
-def load_star_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def load_star_schema(
+    spark: SparkSession, data_dir: str, root: str | None = None, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
     """Load the star (validated, then published); rows per table after the load."""
-    t = _t(spark, data_dir)
+    t = _t(spark, data_dir, start, end)
     root = root or scratch_path(spark, "star")
     return _star.load_star_schema(spark, t.path("trip_records"), t.zones, [t.zone_revision], root, t.start, t.end)
 
 
-def publish_dashboard_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def publish_dashboard_views(
+    spark: SparkSession, data_dir: str, root: str | None = None, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
     """Load the star, register the six dashboard views over it, and report
     the rows a full read of each view returns."""
     root = root or scratch_path(spark, "star")
-    load_star_schema(spark, data_dir, root)
+    load_star_schema(spark, data_dir, root, start, end)
     star = _star.register_star_views(spark, root)
     names = _dash.register_dashboard_views(spark, star["fact_trips"], star["dim_location"], star["dim_payment"])
     return _dash.view_row_counts(spark, names)
 
 
+# Reports over both monthly files, and over the days of a month.
+
+
+def _both_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir, DEFAULT_START, DEFAULT_END)
+    return _monthly.delivered_trips(spark, [t.path("trip_records"), t.path("trip_records_next")])
+
+
+def fare_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose total is not the sum of their charges, per vendor and payment type."""
+    return _monthly.fare_reconciliation(_both_months(spark, data_dir))
+
+
+def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds matched to the charges they reverse, across both monthly files."""
+    return _monthly.match_refunds(_both_months(spark, data_dir))
+
+
+def zone_hour_demand_percentiles(
+    spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
+    """Trips a day for every pickup zone and hour, with the busiest and quietest hours."""
+    return _monthly.zone_hour_demand_percentiles(_t(spark, data_dir, start, end).fact, start, end)
+
+
 # Streaming jobs. Each treats the delivery folder as the arrival folder of raw
 # trip files, runs until everything present is processed, and returns the
 # result as read from its output.
 
-RAW_FILE_GLOB = "trip_records*.parquet"
+# Not the following month's file, trip_records_next.parquet.
+RAW_FILE_GLOB = "trip_records[!_]*parquet"
 
 
 def _stream_work(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
@@ -404,19 +449,23 @@ def _stream_work(spark: SparkSession, name: str, work_dir: str | None) -> tuple[
     return f"{work}/output", f"{work}/checkpoint"
 
 
-def stream_clean_trips(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_clean_trips(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
     """Clean raw files as they arrive, appending to a Parquet folder."""
     out, ckpt = _stream_work(spark, "stream_clean_trips", work_dir)
     raw = _stream.raw_trip_stream(spark, data_dir, RAW_FILE_GLOB)
-    _stream.stream_clean_trips(raw, out, ckpt).awaitTermination()
+    _stream.stream_clean_trips(raw, out, ckpt, start=start, end=end).awaitTermination()
     return spark.read.parquet(out)
 
 
-def stream_hourly_demand(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_hourly_demand(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
     """Hourly valid trips and revenue, maintained as raw files arrive."""
     out, ckpt = _stream_work(spark, "stream_hourly_demand", work_dir)
     raw = _stream.raw_trip_stream(spark, data_dir, RAW_FILE_GLOB)
-    _stream.stream_hourly_demand(raw, out, ckpt).awaitTermination()
+    _stream.stream_hourly_demand(raw, out, ckpt, start=start, end=end).awaitTermination()
     return _stream.hourly_demand_result(spark, out)
 
 
@@ -428,17 +477,19 @@ def stream_anomaly_monitor(spark: SparkSession, data_dir: str, work_dir: str | N
     return _stream.anomaly_monitor_result(spark, out)
 
 
-def stream_late_trip_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_late_trip_audit(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
     """Valid trips that arrived after their pickup hour was already closed."""
     out, ckpt = _stream_work(spark, "stream_late_trip_audit", work_dir)
     raw = _stream.raw_trip_stream(spark, data_dir, RAW_FILE_GLOB, arrival=True)
-    _stream.stream_late_trip_audit(raw, out, ckpt).awaitTermination()
+    _stream.stream_late_trip_audit(raw, out, ckpt, start=start, end=end).awaitTermination()
     return _stream.late_trip_audit_result(spark, out)
 
 
-def late_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_trip_audit(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """The late-arrival audit of one delivery in batch, in file order."""
-    t = _t(spark, data_dir)
+    t = _t(spark, data_dir, start, end)
     raw = _normalize(_arrival.with_arrival_order(_read_raw(spark, t.path("trip_records"))))
     valid = _clean.clean_trips(raw, t.start, t.end).where("NOT is_negative_transaction")
     return _arrival.late_arrivals(valid)

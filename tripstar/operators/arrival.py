@@ -22,6 +22,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.functions.expressions import ntz
+
 # Rows per chunk of the two-level running maximum; bounds one window task.
 CHUNK_ROWS = 1_000_000
 
@@ -74,9 +76,9 @@ def late_arrivals(
         .over(Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before"),
     )
-    prior: Column = F.lit(prior_frontier).cast("timestamp_ntz") if prior_frontier else F.lit(None).cast("timestamp_ntz")
+    prior: Column = ntz(prior_frontier) if prior_frontier else F.lit(None).cast("timestamp_ntz")
     frontier = F.greatest(prior, F.col("_before"), F.col("_run"))
-    hour_start = F.date_trunc("hour", pickup)
+    hour_start = F.date_trunc("hour", pickup).cast("timestamp_ntz")
     closes_at = hour_start + F.make_dt_interval(hours=F.lit(1)) + F.make_dt_interval(
         secs=F.lit(float(allowed_lateness_minutes) * 60.0)
     )

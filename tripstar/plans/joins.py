@@ -14,27 +14,13 @@ from pyspark.sql import functions as F
 # Largest dimension, in rows, that is broadcast to every executor.
 DIMENSION_BROADCAST_MAX_ROWS = 1_000_000
 
-# Row counts (capped at the limit + 1) of plans already checked in this
-# process, by the plan's semantic hash. A stale entry can only change the
-# join strategy, never a result.
-_checked_rows: dict[int, int] = {}
-
-
 def sized_broadcast(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim``.
 
     The check reads at most ``max_rows + 1`` rows of the dimension, never the
-    trips, so it stays cheap even for a dimension that turns out to be large;
-    a plan checked once is not counted again.
+    trips, so it stays cheap even for a dimension that turns out to be large.
     """
-    key = dim.semanticHash()
-    n = _checked_rows.get(key)
-    if n is None:
-        n = dim.limit(max_rows + 1).count()
-        if len(_checked_rows) > 10_000:
-            _checked_rows.clear()
-        _checked_rows[key] = n
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
 
 
 def location_role(dim_location: DataFrame, role: str, columns=("borough", "zone")) -> DataFrame:

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstar.functions.expressions import duration_minutes, flag, round2
+from tripstar.functions.expressions import duration_minutes, flag, round2, to_measure
 from tripstar.operators.arrival import late_arrivals, with_arrival_order
 from tripstar.operators.clean import DEFAULT_END, DEFAULT_START, PICKUP, clean_trips
-from tripstar.schemas import MEASURE_TYPE, RAW_TRIP_SCHEMA
+from tripstar.schemas import RAW_TRIP_SCHEMA
 from tripstar.sources.trips import normalize_missing
 
 BATCH_COLUMN = "batch_id"
@@ -94,7 +94,7 @@ def stream_hourly_demand(
     valid = clean_trips(raw, start, end).where(~F.col("is_negative_transaction"))
     hourly = valid.groupBy(F.window(PICKUP, "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(F.col("total_amount").try_cast(MEASURE_TYPE)).alias("revenue"),
+        F.sum(to_measure("total_amount")).alias("revenue"),
     )
     rows = hourly.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips", "revenue"
