@@ -29,10 +29,9 @@ def _processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
 
-def _located(processor: SentencePieceProcessor, text: str, start: int, end: int) -> list[tuple[int, int, int]]:
-    """(id, first character, end) of the tokens of ``text[start:end]``."""
-    pieces = processor.encode(text[start:end], out_type="immutable_proto").pieces
-    return [(p.id, start + p.begin, start + p.end) for p in pieces]
+def _located(processor: SentencePieceProcessor, text: str, at: int) -> list[tuple[int, int, int]]:
+    """(id, first byte, end) of the tokens of a chunk that starts at byte ``at``."""
+    return [(p.id, at + p.begin, at + p.end) for p in processor.encode(text, return_type="proto").pieces]
 
 
 def encode_long(
@@ -43,24 +42,27 @@ def encode_long(
     If two neighbouring chunks have no token in common, their overlap doubles,
     at last up to the start of the text.
     """
-    tokens = _located(processor, text, 0, chunk)
+    tokens = _located(processor, text[:chunk], 0)
+    border = len(text[:chunk].encode())
     for end in range(chunk, len(text), chunk):
         shared = overlap
         while True:
             start = max(end - shared, 0)
-            following = _located(processor, text, start, end + chunk)
+            at = border - len(text[start:end].encode())
+            following = _located(processor, text[start : end + chunk], at)
             if start == 0:
                 tokens = following
                 break
-            # Tokens without characters of their own are parts of one character.
-            places = {t: i for i, t in enumerate(following) if t[1] < t[2] and t[1] < end}
-            at = len(tokens)
-            while at and tokens[at - 1][2] > start and tokens[at - 1] not in places:
-                at -= 1
-            if at and tokens[at - 1] in places:
-                tokens = tokens[:at] + following[places[tokens[at - 1]] + 1 :]
+            # Tokens without bytes of their own are parts of one character.
+            places = {t: i for i, t in enumerate(following) if t[1] < t[2] and t[1] < border}
+            last = len(tokens) - 1
+            while last >= 0 and tokens[last][2] > at and tokens[last] not in places:
+                last -= 1
+            if last >= 0 and tokens[last] in places:
+                tokens[last:] = following[places[tokens[last]] :]
                 break
             shared *= 2
+        border += len(text[end : end + chunk].encode())
     return [t[0] for t in tokens]
 
 
