@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripstar import jobs
+from tripstar.operators.profile import describe
 from tripstar.schemas import RAW_TRIP_COLUMNS
 from tripstar.tables import TripTables
 
@@ -94,3 +95,21 @@ def test_schema_profile(spark, tiny):
     assert [r["column_name"] for r in rows] == RAW_TRIP_COLUMNS
     assert rows[1]["data_type"] == "timestamp_ntz" and rows[9]["data_type"] == "bigint"
     assert [r["position"] for r in rows] == list(range(1, 21))
+
+
+def test_exact_quartiles_of_odd_columns(spark):
+    """Few rows, one value only, nothing at all, and many distinct values."""
+    rng = np.random.default_rng(5)
+    columns = {
+        "few": [3.0, 1.0] + [None] * 19_998,
+        "same": [2.5] * 20_000,
+        "none": [None] * 20_000,
+        "many": rng.lognormal(size=20_000).tolist(),
+        "mostly": [1.0] * 14_999 + rng.normal(size=5_001).tolist(),
+    }
+    df = spark.createDataFrame(pd.DataFrame(columns, dtype="float64"))
+    got = {r["column_name"]: r for r in describe(df).collect()}
+    for name, values in columns.items():
+        known = [v for v in values if v is not None]
+        expected = np.quantile(known, [0.25, 0.5, 0.75]).tolist() if known else [None] * 3
+        assert [got[name][q] for q in ("p25", "p50", "p75")] == pytest.approx(expected), name

@@ -1,26 +1,32 @@
 """Loading the star: ids, re-runs, insert-only dimensions, validation failures."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tripstar import jobs
 from tripstar.operators.dimensions import build_dim_location_delivery, location_changes, merge_dim_location
-from tripstar.operators.fact import MissingColumnsError, assign_trip_ids, conform_fact, require_columns
+from tripstar.operators.fact import MissingColumnsError, build_fact, require_columns, with_positions
 from tripstar.plans import star
 from tripstar.schemas import DIM_LOCATION_SCHEMA, FACT_SCHEMA
 from tripstar.tables import TripTables
 
 
-def test_trip_ids_are_dense_across_partitions(spark, sf001, workdir):
-    t = TripTables(spark, sf001)
-    # Several files, hence several scan partitions.
-    t.cleaned.repartition(5).write.parquet(f"{workdir}/cleaned")
-    cleaned = spark.read.parquet(f"{workdir}/cleaned")
-    assert cleaned.rdd.getNumPartitions() > 1
-    fact = assign_trip_ids(conform_fact(cleaned))
-    stats = fact.agg(F.count("*"), F.count_distinct("trip_id"), F.min("trip_id"), F.max("trip_id")).first()
-    n = cleaned.count()
-    assert tuple(stats) == (n, n, 1, n)
+def test_trip_ids_are_dense_however_files_are_split(spark, sf001, workdir):
+    with_positions(TripTables(spark, sf001).cleaned.repartition(5)).write.parquet(f"{workdir}/staged")
+    numbered = []
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for split in (default, "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            fact = build_fact(spark.read.parquet(f"{workdir}/staged"))
+            numbered.append(fact.select("trip_id", "pickup_datetime", "total_amount").toPandas())
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    first, second = (n.sort_values("trip_id", ignore_index=True) for n in numbered)
+    assert first["trip_id"].tolist() == list(range(1, len(first) + 1))
+    assert first.equals(second)
     assert [(f.name, f.dataType) for f in fact.schema.fields] == [(f.name, f.dataType) for f in FACT_SCHEMA.fields]
 
 
@@ -85,6 +91,37 @@ def test_failed_validation_publishes_nothing(spark, tiny, workdir):
     assert star.published_paths(spark, workdir) != before
 
 
+def test_overlapping_loads_keep_both_sets_of_new_zones(spark, tiny, workdir, monkeypatch):
+    t = TripTables(spark, tiny)
+
+    def load(zone_id):
+        new_zone = spark.createDataFrame([(zone_id, "Queens", "New", "Outer Zone")], t.zones.schema)
+        return star.load_star_schema(
+            spark, t.path("trip_records"), t.zones.union(new_zone), [t.zone_revision], workdir
+        )
+
+    validate = star.validate_star
+
+    def validate_while_another_load_publishes(tables):
+        monkeypatch.setattr(star, "validate_star", validate)
+        load(901)
+        return validate(tables)
+
+    monkeypatch.setattr(star, "validate_star", validate_while_another_load_publishes)
+    load(902)
+    zones = star.read_star(spark, workdir)["dim_location"]
+    assert {r[0] for r in zones.where("location_id > 900").select("location_id").collect()} == {901, 902}
+    assert star.published_version(spark, workdir)[0] == 2
+    # Neither load left its working folders behind.
+    assert sorted(os.listdir(workdir)) == ["_versions", "dim_datetime", "dim_location", "dim_payment", "fact_trips"]
+
+
+def test_a_version_number_is_given_once(spark, workdir):
+    assert star.publish(spark, workdir, 1, {"dim_payment": "first"})
+    assert not star.publish(spark, workdir, 1, {"dim_payment": "second"})
+    assert star.published_version(spark, workdir) == (1, {"dim_payment": "first"})
+
+
 def test_missing_raw_column_stops_the_load(spark, tiny, workdir):
     t = TripTables(spark, tiny)
     spark.read.parquet(t.path("trip_records")).drop("Airport_fee").write.parquet(f"{workdir}/raw")

@@ -87,6 +87,14 @@ def test_stream_hourly_demand_counts_late_rows(spark, sf001, arrivals, workdir):
     assert got.agg(F.sum("trips")).first()[0] == total
 
 
+def test_results_do_not_pile_up(spark, workdir):
+    write = stream.whole_results(workdir)
+    for batch in range(stream.KEPT_RESULTS + 3):
+        write(spark.range(batch + 1), batch)
+        assert stream.newest_result(spark, workdir).count() == batch + 1
+    assert sum(name.startswith("batch_id=") for name in os.listdir(workdir)) == stream.KEPT_RESULTS
+
+
 def test_stream_anomaly_monitor_matches_batch(spark, sf001, arrivals, workdir):
     out, ckpt = f"{workdir}/out", f"{workdir}/ckpt"
 

@@ -1,10 +1,14 @@
 """Command line: run one job and show or save its result.
 
-    python -m tripstar run JOB DATA_DIR [--out PATH] [--show N]
+    python -m tripstar run JOB DATA_DIR [--out PATH] [--show N] [--start DATE] [--end DATE]
+                                        [--star STAR_ROOT] [--lookup-csv FILE]
     python -m tripstar report REPORT STAR_ROOT [--out PATH] [--show N]
     python -m tripstar list
 
-``run`` executes a job on a delivery folder (raw trips and lookups).
+``run`` executes a job on a delivery folder (raw trips and lookups), for trips
+from ``--start`` up to but not including ``--end``. Jobs that load a star schema need
+``--star``, the folder to publish it in. ``--lookup-csv`` takes the zone lookup from a
+CSV file instead of the delivery folder.
 ``report`` answers a report or dashboard dataset from an already published
 star schema (see ``load_star_schema``), reading the stored fact: decimals are
 already exact, and date filters prune the fact's date partitions.
@@ -20,6 +24,7 @@ from tripstar import jobs
 from tripstar.plans import dashboard, insights, reports
 from tripstar.plans.star import read_star
 from tripstar.session import build_session
+from tripstar.tables import LOOKUP_CSV_SETTING
 
 # Report name -> (function, the star tables it takes after the fact).
 STAR_REPORTS = {
@@ -81,6 +86,11 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("folder")
         p.add_argument("--out", help="write the result here as Parquet")
         p.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+        if command == "run":
+            p.add_argument("--start", help="first day of the period, such as 2025-02-01")
+            p.add_argument("--end", help="the day after the period")
+            p.add_argument("--star", dest="root", help="folder of the star schema to load")
+            p.add_argument("--lookup-csv", help="CSV file with the zone lookup")
     sub.add_parser("list")
     args = parser.parse_args(argv)
 
@@ -89,14 +99,23 @@ def main(argv: list[str] | None = None) -> int:
         print("star reports:", " ".join(sorted(STAR_REPORTS)))
         return 0
 
+    if args.name not in (job_names() if args.command == "run" else STAR_REPORTS):
+        parser.error(f"unknown {'job' if args.command == 'run' else 'report'} {args.name}")
+    options = {}
+    if args.command == "run":
+        known = inspect.signature(getattr(jobs, args.name)).parameters
+        options = {o: v for o in ("start", "end", "root") if (v := getattr(args, o)) is not None}
+        if unknown := options.keys() - known.keys():
+            parser.error(f"{args.name} does not take {', '.join(sorted(unknown))}")
+        if "root" in known and not args.root:
+            parser.error(f"{args.name} needs --star")
+
     spark = build_session("tripstar-" + args.name)
     if args.command == "run":
-        if args.name not in job_names():
-            parser.error(f"unknown job {args.name}")
-        df = getattr(jobs, args.name)(spark, args.folder)
+        if args.lookup_csv:
+            spark.conf.set(LOOKUP_CSV_SETTING, args.lookup_csv)
+        df = getattr(jobs, args.name)(spark, args.folder, **options)
     else:
-        if args.name not in STAR_REPORTS:
-            parser.error(f"unknown report {args.name}")
         df = star_report(spark, args.name, args.folder)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

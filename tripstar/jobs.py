@@ -31,7 +31,6 @@ from tripstar.session import scratch_path
 from tripstar.sources import sinks as _sinks
 from tripstar.sources.trips import normalize_missing as _normalize
 from tripstar.sources.trips import read_trips_raw as _read_raw
-from tripstar.sources.trips import spread_partitions as _spread_partitions
 from tripstar.streaming import trips as _stream
 from tripstar.tables import TripTables
 
@@ -90,7 +89,7 @@ def anomaly_rates_by_vendor(spark: SparkSession, data_dir: str, start=DEFAULT_ST
 
 
 def cleaned_trips(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Cleaned trips for January 2025, not written anywhere."""
+    """Cleaned trips of the period, not written anywhere."""
     return _t(spark, data_dir, start, end).cleaned
 
 
@@ -142,8 +141,9 @@ def zone_name_conflicts(spark: SparkSession, data_dir: str, start=DEFAULT_START,
 
 
 def build_fact_trips(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Fact rows with dense trip ids 1..n."""
-    return _fact.assign_trip_ids(_t(spark, data_dir, start, end).fact_rows)
+    """Fact rows with dense trip ids 1..n, over trips staged in the shared folder."""
+    staged = _star.stage_trips(_t(spark, data_dir, start, end).raw, scratch_path(spark, "fact_trips"), start, end)
+    return _fact.build_fact(spark.read.parquet(staged))
 
 
 # Reports.
@@ -308,11 +308,11 @@ def approx_duration_quantiles_by_hour(
 def clean_trips(
     spark: SparkSession, data_dir: str, out_path: str | None = None, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:
-    """Clean January 2025 into Parquet (replacing earlier output at that path)
+    """Clean the period's trips into Parquet (replacing earlier output at that path)
     and return the cleaned rows as read back; counts are logged."""
     t = _t(spark, data_dir, start, end)
     out = out_path or scratch_path(spark, "cleaned_trips")
-    result = _sinks.write_cleaned(t.raw, out, t.start, t.end, min_files=_spread_partitions(spark))
+    result = _sinks.write_cleaned(t.raw, out, t.start, t.end)
     _log.info(
         "cleaned %s: original %d, cleaned %d, removed %d",
         out,
@@ -332,7 +332,7 @@ def export_trips_csv(
 ) -> DataFrame:
     """Write cleaned trips as a CSV extract; one row with rows_written."""
     out = out_path or scratch_path(spark, "trips_csv")
-    n = _sinks.export_trips_csv(_t(spark, data_dir, start, end).cleaned_rows, out)
+    n = _sinks.export_trips_csv(_t(spark, data_dir, start, end).cleaned, out)
     return _one_count(spark, "rows_written", n)
 
 
@@ -348,7 +348,8 @@ def write_fact_layout(
 ) -> DataFrame:
     """Write the fact partitioned by pickup date; rows per date as read back."""
     out = out_path or scratch_path(spark, "fact_layout")
-    _sinks.write_fact_layout(_fact.assign_trip_ids(_t(spark, data_dir, start, end).fact_rows), out)
+    with _star.staged_trips(_t(spark, data_dir, start, end).raw, scratch_path(spark, "staging"), start, end) as trips:
+        _sinks.write_fact_layout(_fact.build_fact(trips), out)
     return _sinks.rows_per_date(spark, out)
 
 
@@ -356,6 +357,7 @@ def write_fact_layout(
 DEFAULT_JDBC_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 JDBC_URL_SETTING = "spark.tripstar.jdbc.url"
 JDBC_TABLE_SETTING = "spark.tripstar.jdbc.table"
+JDBC_CONNECTIONS_SETTING = "spark.tripstar.jdbc.connections"
 
 
 def write_fact_jdbc(
@@ -365,7 +367,8 @@ def write_fact_jdbc(
 
     The target comes from the arguments, else from the session settings
     ``spark.tripstar.jdbc.url`` and ``spark.tripstar.jdbc.table``, else an
-    embedded in-memory database private to this process.
+    embedded in-memory database private to this process. At most
+    ``spark.tripstar.jdbc.connections`` (32) connections are open at once.
     """
     url = url or spark.conf.get(JDBC_URL_SETTING, None)
     props = {}
@@ -373,16 +376,22 @@ def write_fact_jdbc(
         url = f"jdbc:derby:memory:tripstar_{uuid.uuid4().hex[:8]};create=true"
         props["driver"] = DEFAULT_JDBC_DRIVER
     table = table or spark.conf.get(JDBC_TABLE_SETTING, None) or "fact_trips"
-    fact = _fact.assign_trip_ids(_t(spark, data_dir, start, end).fact_rows)
-    n = _sinks.write_jdbc(fact, url, table, batch_size=10_000, properties=props)
+    connections = int(spark.conf.get(JDBC_CONNECTIONS_SETTING, "32"))
+    with _star.staged_trips(_t(spark, data_dir, start, end).raw, scratch_path(spark, "staging"), start, end) as trips:
+        n = _sinks.write_jdbc(_fact.build_fact(trips), url, table, 10_000, connections, props)
     return _one_count(spark, "rows_written", n)
 
 
 def staged_star(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> dict[str, DataFrame]:
-    """The star a first load of this folder would publish, built lazily."""
+    """The star a first load of this folder would publish, stored in a new shared folder."""
     t = _t(spark, data_dir, start, end)
-    current = _star.read_star(spark, scratch_path(spark, "empty_star"))
-    return _star.stage_star(spark, t.cleaned, t.zones, [t.zone_revision], current)
+    folder = scratch_path(spark, "staged_star")
+    with _star.staged_trips(t.raw, folder, start, end) as trips:
+        star = _star.stage_dimensions(spark, trips, t.zones, [t.zone_revision], _star.read_tables(spark, {}))
+        star["fact_trips"] = _fact.build_fact(trips)
+        for name, table in star.items():
+            table.write.parquet(f"{folder}/{name}")
+    return _star.read_tables(spark, {name: f"{folder}/{name}" for name in star})
 
 
 def validate_star_schema(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -442,6 +451,8 @@ def zone_hour_demand_percentiles(
 
 # Not the following month's file, trip_records_next.parquet.
 RAW_FILE_GLOB = "trip_records[!_]*parquet"
+# Files that the late-trip audit takes at once, so a backlog becomes many small batches.
+AUDIT_FILES = 8
 
 
 def _stream_work(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
@@ -482,7 +493,7 @@ def stream_late_trip_audit(
 ) -> DataFrame:
     """Valid trips that arrived after their pickup hour was already closed."""
     out, ckpt = _stream_work(spark, "stream_late_trip_audit", work_dir)
-    raw = _stream.raw_trip_stream(spark, data_dir, RAW_FILE_GLOB, arrival=True)
+    raw = _stream.raw_trip_stream(spark, data_dir, RAW_FILE_GLOB, max_files_per_trigger=AUDIT_FILES, arrival=True)
     _stream.stream_late_trip_audit(raw, out, ckpt, start=start, end=end).awaitTermination()
     return _stream.late_trip_audit_result(spark, out)
 

@@ -13,6 +13,10 @@ from tripstar.schemas import FACT_FIELDS, FACT_RENAMES, MEASURE_TYPE
 # a partition; the partition index sits above them (documented Spark layout).
 _RECORD_BITS = 33
 
+# Columns of staged trips: the task that wrote a row, and the row's place in its output.
+PART = "_part"
+POSITION = "_position"
+
 
 class MissingColumnsError(ValueError):
     """Raised before a load when cleaned trips lack columns the fact needs."""
@@ -33,13 +37,13 @@ def require_columns(df: DataFrame, columns: list[str] | None = None) -> None:
         raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
 
 
-def conform_fact(cleaned: DataFrame) -> DataFrame:
+def conform_fact(cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The fact columns (all but ``trip_id``) from cleaned trips.
 
     Renames eight columns, keeps the 31 load columns in table order, turns NaN
     into NULL and coerces measures to ``decimal(18,6)`` (half up). Other
-    columns, such as ``store_and_fwd_flag``, are dropped. One projection; no
-    shuffle.
+    columns, such as ``store_and_fwd_flag``, are dropped unless named in
+    ``keep``. One projection; no shuffle.
     """
     require_columns(cleaned)
     back = {v: k for k, v in FACT_RENAMES.items()}
@@ -51,34 +55,33 @@ def conform_fact(cleaned: DataFrame) -> DataFrame:
         else:
             expr = source.cast(field.dataType)
         exprs.append(expr.alias(field.name))
-    return cleaned.select(*exprs)
+    return cleaned.select(*exprs, *keep)
+
+
+def with_positions(df: DataFrame) -> DataFrame:
+    """``df`` with each row's partition and its place there, counted from 0.
+
+    Write the result before numbering it: stored positions stay what they are,
+    however the files are split when they are read.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _RECORD_BITS) - 1))
+    return df.withColumns({PART: F.spark_partition_id(), POSITION: place})
 
 
 def assign_trip_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
-    """Prepend dense ids 1..n, each once, without sorting or shuffling the rows.
-
-    Each row's position inside its input partition comes from
-    ``monotonically_increasing_id``; a small per-partition count table (one row
-    per input partition) gives each partition its running offset. That table
-    is broadcast back after a size check, so the fact itself is never
-    shuffled. A recomputed task must see the same rows in the same
-    partition, so call this on a plan whose partitions are reproducible: a
-    file scan (and row-local steps after it), or a round-robin repartition of
-    one, which sorts each split before dealing. Not on a hash-shuffled result.
+    """Dense ids 1..n in front, from the positions that :func:`with_positions` stored.
+
+    The rows of each part are counted (one small row per part), and the running
+    total before a part is added to the positions in it. That table is
+    broadcast after a size check, so the trips are neither sorted nor shuffled.
     """
-    pid = F.spark_partition_id()
-    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _RECORD_BITS) - 1))
-    tagged = df.withColumns({"_pid": pid, "_local": local})
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    joined = tagged.join(sized_broadcast(offsets), "_pid", "left")
-    ids = (F.col("_offset") + F.col("_local") + 1).cast("bigint").alias(id_col)
-    return joined.select(ids, *[F.col(c) for c in df.columns])
-
-
-def build_fact(cleaned: DataFrame) -> DataFrame:
-    """Fact rows with trip ids: conform, then number."""
-    return assign_trip_ids(conform_fact(cleaned))
+    sizes = df.groupBy(PART).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(PART)) - F.col("_n")
+    joined = df.join(sized_broadcast(sizes.select(PART, before.alias("_before"))), PART)
+    ids = (F.col("_before") + F.col(POSITION) + 1).cast("bigint").alias(id_col)
+    return joined.select(ids, *[F.col(c) for c in df.columns if c not in (PART, POSITION)])
+
+
+def build_fact(staged: DataFrame) -> DataFrame:
+    """Fact rows with trip ids, from cleaned trips stored with their positions."""
+    return assign_trip_ids(conform_fact(staged, keep=(PART, POSITION)))

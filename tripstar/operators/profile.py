@@ -8,7 +8,9 @@ duplicate detection needs all columns to meet, which is one grouped shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -49,9 +51,10 @@ def _missing(df: DataFrame, c: str) -> Column:
 
 def profile_counts(df: DataFrame, distinct_columns=("PULocationID", "DOLocationID")) -> DataFrame:
     """Row count, column count, missing values per column, anomaly counts and
-    exact distinct counts, as (check, subject, value) rows, from one scan.
+    exact distinct counts, as (check, subject, value) rows.
 
-    Missing means NULL, or NaN in floating point columns.
+    Missing means NULL, or NaN in floating point columns. One scan gives all but
+    the distinct counts, which read their own column only.
     """
     aggs = {"rows": F.count(F.lit(1))}
     for c in df.columns:
@@ -59,9 +62,6 @@ def profile_counts(df: DataFrame, distinct_columns=("PULocationID", "DOLocationI
     for name, rule in ANOMALY_RULES.items():
         if all(x in df.columns for x in ("fare_amount", "trip_distance", "passenger_count", PICKUP, DROPOFF)):
             aggs[f"anomaly:{name}"] = F.count_if(flag(rule()))
-    for c in distinct_columns:
-        if c in df.columns:
-            aggs[f"distinct:{c}"] = F.count_distinct(F.col(c))
     keys = list(aggs)
     agg_row = df.agg(*[v.alias(f"_{i}") for i, v in enumerate(aggs.values())])
     structs = []
@@ -77,7 +77,16 @@ def profile_counts(df: DataFrame, distinct_columns=("PULocationID", "DOLocationI
     structs.append(
         F.struct(F.lit("columns").alias("check"), F.lit("*").alias("subject"), F.lit(len(df.columns)).cast("bigint").alias("value"))
     )
-    return agg_row.select(F.inline(F.array(*structs)))
+    counts = agg_row.select(F.inline(F.array(*structs)))
+    for c in distinct_columns:
+        if c in df.columns:
+            values = df.select(c).where(F.col(c).isNotNull()).distinct()
+            counts = counts.unionByName(
+                values.agg(F.count(F.lit(1)).alias("value")).select(
+                    F.lit("distinct").alias("check"), F.lit(c).alias("subject"), "value"
+                )
+            )
+    return counts
 
 
 def value_counts(df: DataFrame, column: str, check: str | None = None) -> DataFrame:
@@ -139,52 +148,114 @@ def _describable(df: DataFrame) -> list[tuple[str, bool]]:
     return out
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+# Sketches are exact to 1 / BRACKET_ACCURACY of the rows; brackets reach BRACKET_REACH to either side.
+BRACKET_ACCURACY = 10_000
+BRACKET_REACH = 0.0005
+
+STATISTICS_SCHEMA = (
+    "column_name string, count bigint, mean double, std double, min double, "
+    "p25 double, p50 double, p75 double, max double"
+)
+
+
 def describe(df: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Summary statistics of every numeric and timestamp column, one row each.
 
     count, mean, sample std (NULL for timestamps and for fewer than two values),
     min, quartiles and max, skipping NULL and NaN. Timestamps are seconds since
-    1970-01-01 00:00:00. Quartiles interpolate between order statistics with
-    ``percentile`` (exact; its state grows with the number of distinct values),
-    or come from ``percentile_approx`` sketches when ``approx_accuracy`` is set.
+    1970-01-01 00:00:00. Quartiles interpolate between order statistics (see
+    :func:`exact_quartiles`), or come from sketches when ``approx_accuracy`` is set.
     All columns are summarised by one aggregate over one scan.
     """
-    stats = []
-    aggs = []
+    values, aggs = {}, []
+    reach = 0.0 if approx_accuracy else BRACKET_REACH
+    ranks = [q + side for q in QUARTILES for side in (-reach, reach)]
     for i, (name, is_ts) in enumerate(_describable(df)):
-        raw = F.col(name)
-        if is_ts:
-            x = epoch_seconds(raw)
-        else:
-            x = raw.cast("double")
-            x = F.when(~F.isnan(x), x)
-        if approx_accuracy is None:
-            q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        else:
-            q = F.percentile_approx(x, [0.25, 0.5, 0.75], approx_accuracy)
+        x = epoch_seconds(F.col(name)).cast("double") if is_ts else F.col(name).cast("double")
+        values[name] = x = F.when(~F.isnan(x), x)
         std = F.lit(None).cast("double") if is_ts else F.stddev_samp(x)
-        aggs += [
-            F.count(x).alias(f"c{i}"),
-            F.avg(x).alias(f"m{i}"),
-            std.alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"),
-            q.alias(f"q{i}"),
-            F.max(x).alias(f"hi{i}"),
-        ]
-        stats.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"c{i}").cast("bigint").alias("count"),
-                F.col(f"m{i}").cast("double").alias("mean"),
-                F.col(f"s{i}").cast("double").alias("std"),
-                F.col(f"lo{i}").cast("double").alias("min"),
-                F.col(f"q{i}")[0].cast("double").alias("p25"),
-                F.col(f"q{i}")[1].cast("double").alias("p50"),
-                F.col(f"q{i}")[2].cast("double").alias("p75"),
-                F.col(f"hi{i}").cast("double").alias("max"),
-            )
+        sketch = F.percentile_approx(x, ranks, approx_accuracy or BRACKET_ACCURACY)
+        row = {"count": F.count(x), "mean": F.avg(x), "std": std, "min": F.min(x), "max": F.max(x), "sketch": sketch}
+        aggs.append(F.struct(*[v.alias(k) for k, v in row.items()]).alias(f"_{i}"))
+    found = dict(zip(values, df.agg(*aggs).first())) if values else {}
+    if approx_accuracy:
+        quartiles = {name: (s["sketch"] or [None] * 6)[::2] for name, s in found.items()}
+    else:
+        quartiles = exact_quartiles(df, values, found)
+    rows = [
+        (name, s["count"], s["mean"], s["std"], s["min"], *quartiles[name], s["max"]) for name, s in found.items()
+    ]
+    return df.sparkSession.createDataFrame(rows, STATISTICS_SCHEMA)
+
+
+def exact_quartiles(df: DataFrame, values: dict[str, Column], found: dict[str, Row]) -> dict[str, list[float | None]]:
+    """Each column's quartiles, interpolated between its exact order statistics.
+
+    ``found`` holds each column's count, min, max and a sketch with a value below
+    and one above every quartile. Only values between such a pair are told
+    apart; all others are just counted, so what is grouped stays a small share of
+    the distinct values. Where a pair misses the rank it was to enclose, as happens
+    with a handful of rows, it is widened to all values and the column counted again.
+    """
+    ranks = {name: [q * (s["count"] - 1) for q in QUARTILES] for name, s in found.items() if s["count"]}
+    brackets = {name: list(zip(found[name]["sketch"][::2], found[name]["sketch"][1::2])) for name in ranks}
+    at: dict[str, dict[int, float]] = {}
+    while open_ := [name for name in ranks if name not in at]:
+        order_statistics = _order_statistics(
+            df,
+            {name: values[name] for name in open_},
+            brackets,
+            {name: sorted({f(r) for r in ranks[name] for f in (math.floor, math.ceil)}) for name in open_},
         )
-    return df.agg(*aggs).select(F.inline(F.array(*stats)))
+        for name, known in order_statistics.items():
+            if None in known.values():
+                brackets[name] = [(found[name]["min"], found[name]["max"])]
+            else:
+                at[name] = known
+    out: dict[str, list[float | None]] = {name: [None] * len(QUARTILES) for name in found}
+    for name, places in ranks.items():
+        for i, r in enumerate(places):
+            low, high = at[name][math.floor(r)], at[name][math.ceil(r)]
+            out[name][i] = low if low == high else low * (math.floor(r) + 1 - r) + high * (r - math.floor(r))
+    return out
+
+
+def _order_statistics(
+    df: DataFrame,
+    values: dict[str, Column],
+    brackets: dict[str, list[tuple[float, float]]],
+    wanted: dict[str, list[int]],
+) -> dict[str, dict[int, float | None]]:
+    """For each column the values at the wanted places (from 0) of its sorted values.
+
+    None stands for a place outside all brackets.
+    """
+    keyed = []
+    for name, x in values.items():
+        # Even steps lie between brackets and hold no value, odd ones within.
+        step, value = F.lit(2 * len(brackets[name])), F.lit(None).cast("double")
+        for i, (low, high) in reversed(list(enumerate(brackets[name]))):
+            step = F.when(x < low, 2 * i).when(x <= high, 2 * i + 1).otherwise(step)
+            value = F.when(x < low, F.lit(None)).when(x <= high, x).otherwise(value)
+        keyed.append(F.struct(F.lit(name).alias("name"), F.when(x.isNotNull(), step).alias("step"), value.alias("value")))
+    counts = (
+        df.select(F.inline(F.array(*keyed)))
+        .where(F.col("step").isNotNull())
+        .groupBy("name", "step", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    until = F.sum("n").over(Window.partitionBy("name").orderBy("step", "value"))
+    places = F.create_map(*[x for name, p in wanted.items() for x in (F.lit(name), F.array(*[F.lit(i).cast("bigint") for i in p]))])
+    hits = (
+        counts.withColumn("until", until)
+        .withColumn("place", F.explode(places[F.col("name")]))
+        .where((F.col("place") < F.col("until")) & (F.col("place") >= F.col("until") - F.col("n")))
+    )
+    out: dict[str, dict[int, float | None]] = {name: {} for name in values}
+    for row in hits.select("name", "place", "value").collect():
+        out[row["name"]][row["place"]] = row["value"]
+    return out
 
 
 def date_range(df: DataFrame, columns=(PICKUP, DROPOFF)) -> DataFrame:

@@ -17,36 +17,6 @@ def normalize_missing(df: DataFrame) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in doubles})
 
 
-# Inputs read in fewer splits than this are small by construction: each split
-# is at most one Parquet row group or spark.sql.files.maxPartitionBytes.
-FEW_SPLITS = 64
-# At most this many partitions for a spread input (all cores of a small
-# cluster; on a large one, a few MB per task rather than thousands of tiny tasks).
-SPREAD_PARTITIONS = 256
-
-
-def spread_partitions(spark: SparkSession) -> int:
-    """Partitions to deal a few-split input into: the cores, capped."""
-    return min(spark.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Deal an input read in only a few splits round-robin over all cores.
-
-    A small delivery can be a single Parquet row group, which Spark reads in
-    one task. Jobs that convert every column of every row (the fact, the
-    cleaned extract) then run on one core. Below ``FEW_SPLITS`` splits the
-    rows are dealt to the default parallelism (at most ``SPREAD_PARTITIONS``
-    partitions); the exchange sorts each input
-    split before dealing, so a retried task deals the same rows again. Large
-    inputs already arrive in many splits and are returned unchanged.
-    """
-    target = spread_partitions(df.sparkSession)
-    if df.rdd.getNumPartitions() < min(FEW_SPLITS, target):
-        return df.repartition(target)
-    return df
-
-
 def read_trips(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read raw trip Parquet with the declared raw schema, NaN as NULL.
 

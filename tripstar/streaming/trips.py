@@ -7,11 +7,11 @@ resumes where it left off without losing or repeating rows:
 * cleaned trips go to a Parquet file sink, whose commit log makes every
   micro-batch appear exactly once;
 * running aggregates (hourly demand, daily anomaly counts) keep their totals
-  in the state store and write each micro-batch's changed rows to that batch's
-  own folder; a replayed batch rewrites only its own folder, and readers take
-  the newest version of every key. No watermark is set, so late trips are
-  added to their own hour or date however late they arrive; the state holds
-  one row per hour or date, which stays small.
+  in the state store and write the whole result, one row per hour or date, to
+  each micro-batch's own folder. Readers take the newest folder; a run deletes
+  the older ones it has written. A replayed batch rewrites only its own folder.
+  No watermark is set, so late trips are added to their own hour or date
+  however late they arrive.
 """
 
 from __future__ import annotations
@@ -27,9 +27,11 @@ from tripstar.functions.expressions import duration_minutes, flag, round2, to_me
 from tripstar.operators.arrival import late_arrivals, with_arrival_order
 from tripstar.operators.clean import DEFAULT_END, DEFAULT_START, PICKUP, clean_trips
 from tripstar.schemas import RAW_TRIP_SCHEMA
+from tripstar.session import remove_folder
 from tripstar.sources.trips import normalize_missing
 
 BATCH_COLUMN = "batch_id"
+KEPT_RESULTS = 3
 
 
 def raw_trip_stream(
@@ -70,21 +72,29 @@ def stream_clean_trips(
     return _start(writer, trigger)
 
 
-def versioned_batches(output_dir: str):
-    """A foreachBatch writer: each micro-batch's rows go to their own folder."""
+def whole_results(output_dir: str):
+    """A foreachBatch writer for complete results: one file in a folder per micro-batch.
+
+    The last ``KEPT_RESULTS`` of a run stay, so that a reader can finish with the
+    folder it has opened.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/{BATCH_COLUMN}={batch_id}")
+        path = f"{output_dir}/{BATCH_COLUMN}={batch_id}"
+        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        written.append(path)
+        while len(written) > KEPT_RESULTS:
+            remove_folder(batch.sparkSession, written.pop(0))
 
     return write
 
 
-def latest_versions(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
-    """The newest written version of every key of a versioned-batch folder."""
-    df = spark.read.parquet(output_dir)
-    values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
-    newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COLUMN)).alias("_v")
-    return df.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def newest_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The result as of the newest micro-batch."""
+    results = spark.read.parquet(output_dir)
+    newest = results.agg(F.max(BATCH_COLUMN)).first()[0]
+    return results.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
 
 
 def stream_hourly_demand(
@@ -100,15 +110,15 @@ def stream_hourly_demand(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips", "revenue"
     )
     writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(versioned_batches(output_dir))
+        rows.writeStream.outputMode("complete")
+        .foreachBatch(whole_results(output_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _start(writer, trigger)
 
 
 def hourly_demand_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    latest = latest_versions(spark, output_dir, ["window_start"])
+    latest = newest_result(spark, output_dir)
     return latest.select("window_start", "window_end", "trips", round2(F.col("revenue")).alias("revenue"))
 
 
@@ -126,15 +136,15 @@ def stream_anomaly_monitor(raw: DataFrame, output_dir: str, checkpoint_dir: str,
         )
     )
     writer = (
-        daily.writeStream.outputMode("update")
-        .foreachBatch(versioned_batches(output_dir))
+        daily.writeStream.outputMode("complete")
+        .foreachBatch(whole_results(output_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _start(writer, trigger)
 
 
 def anomaly_monitor_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return latest_versions(spark, output_dir, ["pickup_date"])
+    return newest_result(spark, output_dir)
 
 
 def _prior_frontier(spark: SparkSession, progress_dir: str, batch_id: int) -> _dt.datetime | None:
@@ -142,7 +152,9 @@ def _prior_frontier(spark: SparkSession, progress_dir: str, batch_id: int) -> _d
     try:
         prior = spark.read.parquet(progress_dir).where(F.col(BATCH_COLUMN) < batch_id)
         return prior.agg(F.max("max_pickup")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

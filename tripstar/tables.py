@@ -22,12 +22,13 @@ from tripstar.operators.dimensions import (
     merge_dim_location,
 )
 from tripstar.operators.fact import conform_fact
-from tripstar.sources.trips import read_trips, read_trips_raw, spread_small_input
-from tripstar.sources.zones import zone_lookup
+from tripstar.sources.trips import read_trips, read_trips_raw
+from tripstar.sources.zones import read_zone_lookup_csv, read_zone_lookup_table
 
 TRIPS = "trip_records"
 ZONES = "zone_lookup"
 ZONE_REVISION = "zone_lookup_revision"
+LOOKUP_CSV_SETTING = "spark.tripstar.lookup.csv"
 
 
 class TripTables:
@@ -56,17 +57,6 @@ class TripTables:
     def cleaned(self) -> DataFrame:
         return clean_trips(self.raw, self.start, self.end)
 
-    @cached_property
-    def cleaned_rows(self) -> DataFrame:
-        """Cleaned trips for jobs that write every row and column; a raw input
-        read in only a few splits is first spread over the cores."""
-        return clean_trips(spread_small_input(self.raw), self.start, self.end)
-
-    @cached_property
-    def fact_rows(self) -> DataFrame:
-        """Fact columns for jobs that write every fact row (see ``cleaned_rows``)."""
-        return conform_fact(self.cleaned_rows)
-
     @cached_property
     def fact(self) -> DataFrame:
         """Fact columns without ids; reports never read the id."""
@@ -74,8 +64,15 @@ class TripTables:
 
     @cached_property
     def zones(self) -> DataFrame:
-        """The zone lookup with missing-value tokens as NULL."""
-        return zone_lookup(self.spark.read.parquet(self.path(ZONES)))
+        """The zone lookup with missing-value tokens as NULL.
+
+        The session setting ``spark.tripstar.lookup.csv`` may name a CSV file to
+        read instead of the folder's table.
+        """
+        csv = self.spark.conf.get(LOOKUP_CSV_SETTING, None)
+        if csv:
+            return read_zone_lookup_csv(self.spark, csv)
+        return read_zone_lookup_table(self.spark, self.path(ZONES))
 
     @cached_property
     def zone_revision(self) -> DataFrame:
