@@ -52,9 +52,8 @@ def test_trip_ids_do_not_shuffle_the_trips(spark, tiny):
     fact = jobs.build_fact_trips(spark, tiny)
     text = plan(fact)
     assert "BroadcastHashJoin" in text
-    # The only hash shuffle counts rows per partition id, not trips by a trip
-    # key (a small input may first be dealt round-robin over the cores).
-    assert "hashpartitioning(_pid" in text
+    # The only hash shuffle counts rows per staged part, not trips by a trip key.
+    assert "hashpartitioning(_part" in text
     assert text.count("hashpartitioning(") == 1
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tripstar import jobs
-from tripstar.operators.validate import validate_star, violations_total
+from tripstar.operators.validate import validate_star
 from tripstar.schemas import DIM_DATETIME_SCHEMA, DIM_LOCATION_SCHEMA, DIM_PAYMENT_SCHEMA, FACT_SCHEMA
 from tripstar.tables import TripTables
 
@@ -74,7 +74,7 @@ def test_every_rule_counts_offending_rows(spark):
     }
     for key, value in got.items():
         assert value == expected.get(key, 0), key
-    assert violations_total(report) == sum(expected.values())
+    assert report.agg(F.sum("violations")).first()[0] == sum(expected.values())
 
 
 def test_duration_quantiles_are_true_ranks(spark, tiny):

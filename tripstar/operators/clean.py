@@ -37,9 +37,9 @@ def _bound(value: str | _dt.datetime) -> Column:
 
 
 def period_filter(start=DEFAULT_START, end=DEFAULT_END) -> Column:
-    """start <= pickup < end as plain comparisons, so ``where`` pushes them into
-    the Parquet scan (row groups outside the period are skipped); a missing
-    pickup fails both, as a filter treats NULL as false."""
+    """start <= pickup < end as plain comparisons; a missing pickup fails both,
+    as a filter treats NULL as false. Spark reads every row group for it: Parquet
+    statistics are not used for times without a zone."""
     pickup = F.col(PICKUP)
     return (pickup >= _bound(start)) & (pickup < _bound(end))
 
