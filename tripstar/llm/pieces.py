@@ -14,8 +14,10 @@ import hashlib
 import math
 import re
 from array import array
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -32,16 +34,46 @@ UNKNOWN_PENALTY = -10.0
 SCORE_UNIT = 2.0**20
 # Marks that often follow a word directly.
 SENTENCE_MARKS = ".,;:!?"
-# Distinct segments whose ids a Python worker remembers before it drops rare ones.
+# Distinct segments whose ids a Python worker remembers before it starts anew.
 REMEMBERED_SEGMENTS = 500_000
+# Segments encoded side by side, few enough for their arrays to stay in the processor's cache.
+_TOGETHER = 4_096
 
 _PIECE = model_format.ModelProto.SentencePiece
 
 
+class _Remembered:
+    """Segments that a process has met, numbered in order, and the ids of each."""
+
+    def __init__(self) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def append(self, ids: list[bytes]) -> None:
+        """Store the packed ids of the segments numbered last."""
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.int32)])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of segments one after another."""
+        start = self.ends[numbers]
+        size = self.ends[numbers + 1] - start
+        return self.ids[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+
 @lru_cache(maxsize=2)
-def _remembered(digest: str) -> dict[str, bytes]:
-    """The packed ids of segments that this process has met, for one model."""
-    return {}
+def _remembered(digest: str) -> _Remembered:
+    """What this process has met under one model."""
+    return _Remembered()
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """A stable order of non-negative keys; small types are sorted much faster."""
+    return np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
 
 
 @dataclass
@@ -63,6 +95,8 @@ class UnigramModel:
     leading_marker: bool
     one_space: bool
     segment: str
+    spaces_lead: bool
+    lines_end: bool
     words_end: bool
     digest: str
 
@@ -111,7 +145,7 @@ class UnigramModel:
         start, end, ids = self._matches(data, last[owner])
         owner = owner[start]
         step = start - (last - lengths)[owner]
-        order = np.argsort(step, kind="stable")
+        order = _order(step)
         start, end, ids, owner = start[order], end[order], ids[order], owner[order]
         score = np.where(ids >= 0, self.scores[ids], self.unknown_score)
 
@@ -135,7 +169,7 @@ class UnigramModel:
             node[open_] = source[edge]
             open_ = open_[node[open_] > first_node[open_]]
         edges, owners = np.concatenate(path)[::-1], np.concatenate(path_owner)[::-1]
-        edges = edges[np.argsort(owners, kind="stable")]
+        edges = edges[_order(owners)]
 
         # Characters without a piece become one id per byte.
         width = np.where(ids[edges] >= 0, 1, end[edges] - start[edges])
@@ -147,35 +181,44 @@ class UnigramModel:
         packed, ends = result.astype(np.int32).tobytes(), ends.tolist()
         return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _learn(self, known: dict[str, bytes], segments: set[str]) -> None:
-        """Add new segments' ids to ``known``, encoding a word once for all marks behind it."""
+    def _encoded(self, segments: list[str]) -> list[bytes]:
+        """The packed ids of distinct segments, encoding a word once for all marks behind it."""
         parts = {}
         if self.words_end:
             for s in segments:
                 word = s.rstrip(SENTENCE_MARKS)
                 if len(word) < len(s) and word[-1:].isalpha():
                     parts[s] = word, s[len(word) :]
-        whole = list((segments - parts.keys()).union(*parts.values()).difference(known))
-        if whole:
-            known.update(zip(whole, self.segment_ids([s.encode("utf-8", "replace") for s in whole])))
-        known.update((s, known[word] + known[marks]) for s, (word, marks) in parts.items())
+        whole = [s for s in set(segments).difference(parts).union(*parts.values()) if s]
+        ids = {"": b""}
+        for at in range(0, len(whole), _TOGETHER):
+            some = whole[at : at + _TOGETHER]
+            ids.update(zip(some, self.segment_ids([s.replace(" ", MARKER).encode("utf-8", "replace") for s in some])))
+        return [ids[parts[s][0]] + ids[parts[s][1]] if s in parts else ids[s] for s in segments]
+
+    def _segments(self, text: str) -> list[str]:
+        """A text's segments, with a space for each marker; some may be empty."""
+        if self.one_space:
+            text = re.sub(" +", " ", text).strip(" ")
+        text = (" " if self.leading_marker and text else "") + text.replace(MARKER, " ")
+        if not self.spaces_lead or "  " in text or "\0" in text:
+            return re.findall(self.segment, text, re.DOTALL)
+        # The same as the pattern gives, but several times as fast.
+        if self.lines_end:
+            text = text.replace("\n", "\0\n\0")
+        return text.replace(" ", "\0 ").split("\0")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of whole texts."""
-        known, split = _remembered(self.digest), re.compile(self.segment, re.DOTALL).findall
-        parts = []
-        for text in texts:
-            if self.one_space:
-                text = re.sub(" +", " ", text).strip(" ")
-            marked = (MARKER if self.leading_marker and text else "") + text.replace(" ", MARKER)
-            parts.append(split(marked))
-        distinct = set().union(*parts)
-        if len(known) > REMEMBERED_SEGMENTS:
-            common = {s: known[s] for s in distinct.intersection(known)}
+        known = _remembered(self.digest)
+        if len(known.numbers) > REMEMBERED_SEGMENTS:
             known.clear()
-            known.update(common)
-        self._learn(known, distinct.difference(known))
-        return [np.frombuffer(b"".join([known[s] for s in segments]), np.int32) for segments in parts]
+        before = len(known.numbers)
+        parts = [self._segments(text) for text in texts]
+        numbers = np.fromiter(map(known.numbers.__getitem__, chain.from_iterable(parts)), np.int64)
+        known.append(self._encoded(list(islice(known.numbers, before, None))))
+        ends = np.cumsum([len(segments) for segments in parts]).tolist()
+        return [known.joined(numbers[a:b]) for a, b in zip([0, *ends], ends)]
 
     def decode(self, ids) -> str:
         """The text that ids stand for; markers become spaces again."""
@@ -223,7 +266,8 @@ def build_model(model: model_format.ModelProto) -> UnigramModel:
     # Where no piece can span two characters, a text falls apart between them.
     several = [p.piece for p in model.pieces if p.type in normal and len(p.piece) > 1]
     inner_marker = any(MARKER in p.lstrip(MARKER) for p in several)
-    newline = "" if any("\n" in p for p in several) else "\n"
+    lines_end = not any("\n" in p for p in several)
+    newline = "\n" if lines_end else ""
     base, check, piece = _double_array(words)
     return UnigramModel(
         base=base,
@@ -235,7 +279,9 @@ def build_model(model: model_format.ModelProto) -> UnigramModel:
         unknown_score=lowest + UNKNOWN_PENALTY,
         leading_marker=model.normalizer_spec.add_dummy_prefix,
         one_space=model.normalizer_spec.remove_extra_whitespaces,
-        segment=".+" if inner_marker else f"{MARKER}+[^{MARKER}{newline}]*|[^{MARKER}{newline}]+|\n",
+        segment=".+" if inner_marker else f" +[^ {newline}]*|[^ {newline}]+|\n",
+        spaces_lead=not inner_marker,
+        lines_end=lines_end,
         words_end=not any(re.search(f"[^\\W\\d_][{SENTENCE_MARKS}]", p) for p in several),
         digest=hashlib.sha256(model.SerializeToString()).hexdigest(),
     )
