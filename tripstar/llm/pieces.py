@@ -337,7 +337,8 @@ def encode_texts(docs: DataFrame, model: UnigramModel, *, text: str = "text", id
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series(model.encode([t or "" for t in texts]), dtype=object)
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    # Spark would otherwise encode every text once more for a decoding that follows.
+    return docs.withColumn(ids, encode.asNondeterministic()(F.col(text)))
 
 
 def decode_pieces(docs: DataFrame, model: UnigramModel, *, ids: str = "piece_ids", decoded: str = "decoded") -> DataFrame:
