@@ -183,6 +183,18 @@ def test_terms_that_disclose_an_entity_go(documents):
     assert all(clean[i] == t for i, t in plain)
 
 
+def test_names_beside_their_address_go(documents):
+    # The person and the address are made up for the test.
+    secret = [(i, f"Jane Roe, jane.roe@acme.example {w} office") for i, w in enumerate(["red", "blue", "green", "grey"])]
+    plain = [(10 + i, f"office text number{i}") for i in range(60)]
+    docs = documents(secret + plain)
+    clean = {r["doc_id"]: r["text"] for r in private_data.remove_private_data(docs).collect()}
+    assert clean[0] == " , [email] red office"
+    assert all(clean[i] == t for i, t in plain)
+    spans = private_data.find_private_data(docs).where("doc_id = 0").first()["private_spans"]
+    assert [(s["kind"], s["start"], s["end"]) for s in spans] == [("removed", 0, 4), ("removed", 5, 8), ("email", 10, 31)]
+
+
 def test_licenses(spark, documents):
     docs = documents([(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "released UNDER the mit licence"), (3, None), (4, "")])
     found = licenses.scan_licenses(docs, licenses.notice_templates(spark)).collect()

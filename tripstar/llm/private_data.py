@@ -16,6 +16,8 @@ Everything here is made of DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +103,32 @@ def entity_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _replaced(text: Column, spans: Column, instead: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``instead(span, start)`` for each span, given by start.
+
+    ``start`` is where the part of the span begins that no earlier span covers; it
+    is the end of the span or later if there is none.
+    """
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def cut(state: Column, span: Column) -> Column:
+        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"),
+            F.concat(state["out"], kept, instead(span, F.greatest(state["at"], span["start"]))).alias("out"),
+        )
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, empty, cut, finish))
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of the spans, so that all else keeps its position."""
+    return _replaced(text, spans, lambda span, start: F.repeat(F.lit(" "), F.greatest(span["end"] - start, F.lit(0))))
+
+
 def disclosing_terms(
     docs: DataFrame,
     *,
@@ -111,17 +139,25 @@ def disclosing_terms(
     """(text_hash, terms, removed): the terms that disclose an entity in each text.
 
     ``terms`` has all of them in lower case, ``removed`` those strong enough to
-    remove. Equal texts count once. Only entities and pairs in ``min_texts`` texts
-    or more are weighed, so the pairs that meet in a shuffle come from texts with
-    a repeated entity; the counts of their terms cover the whole corpus.
+    remove. Terms are the words outside entities, also if an entity holds them too,
+    like the name in an address. Equal texts count once. Only entities and pairs in
+    ``min_texts`` texts or more are weighed, so the pairs that meet in a shuffle come
+    from texts with a repeated entity; the counts of their terms cover the whole corpus.
     """
     body = text_or_empty(text)
     texts = docs.select(F.xxhash64(body).alias("text_hash"), body.alias("body"))
-    words = F.array_distinct(F.split(F.lower("body"), _WORD_BREAK)).alias("words")
+
+    def words(body: Column) -> Column:
+        return F.array_distinct(F.split(F.lower(body), _WORD_BREAK))
+
     holding = stage(
         texts.withColumn("spans", entity_spans(F.col("body")))
         .where(F.size("spans") > 0)
-        .select("text_hash", F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"]))).alias("entities"), words)
+        .select(
+            "text_hash",
+            F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"]))).alias("entities"),
+            words(_blanked(F.col("body"), F.col("spans"))).alias("words"),
+        )
         .dropDuplicates(["text_hash"]),
         "texts-with-entities",
     )
@@ -130,7 +166,7 @@ def disclosing_terms(
     together = stage(
         entities.join(repeated, "entity").join(holding.select("text_hash", "words"), "text_hash")
         .select("text_hash", "entity", "entity_texts", F.explode("words").alias("term"))
-        .where("term != '' and not contains(entity, term)"),
+        .where("term != ''"),
         "terms-with-entities",
     )
     all_texts = texts.agg(F.countDistinct("text_hash")).first()[0]
@@ -154,7 +190,7 @@ def disclosing_terms(
     candidates = sized_broadcast(pairs.select("term").distinct(), BROADCAST_ROWS)
     elsewhere = (
         texts.where(F.size(entity_spans(F.col("body"))) == 0)
-        .select("text_hash", F.explode(words).alias("term"))
+        .select("text_hash", F.explode(words(F.col("body"))).alias("term"))
         .join(candidates, "term", "left_semi")
         .groupBy("term").agg(F.countDistinct("text_hash").alias("other_texts"))
     )
@@ -188,7 +224,7 @@ def find_private_data(docs: DataFrame, *, text: str = "text", spans: str = "priv
         F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])")
     )
     located = F.transform(
-        _located(body, pattern, "general", len(PATTERNS)),
+        _located(_blanked(body, F.col(spans)), pattern, "general", len(PATTERNS)),
         lambda s: F.when(F.array_contains("removed", F.lower(s["value"])), s.withField("kind", F.lit("removed"))).otherwise(s),
     )
     both = F.when(F.col("terms").isNull(), F.col(spans)).otherwise(F.array_sort(F.concat(spans, located)))
@@ -207,26 +243,15 @@ def without_spans(text: Column, spans: Column) -> Column:
     A generalised term becomes ``[number]`` or ``[word]``. Where spans overlap, all
     that they cover goes.
     """
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def label(span: Column) -> Column:
+    def label(span: Column, start: Column) -> Column:
         general = F.when(span["value"].rlike("^[0-9]+$"), "[number]").otherwise("[word]")
-        return F.when(span["kind"] == "removed", "").when(span["kind"] == "general", general).otherwise(
+        hidden = (span["start"] < start) | (span["kind"] == "removed")
+        return F.when(hidden, "").when(span["kind"] == "general", general).otherwise(
             F.concat(F.lit("["), span["kind"], F.lit("]"))
         )
 
-    def cut(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        inside = span["start"] < state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(inside, state["out"]).otherwise(F.concat(state["out"], kept, label(span))).alias("out"),
-        )
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, cut, finish))
+    return _replaced(text, spans, label)
 
 
 def remove_private_data(docs: DataFrame, *, text: str = "text") -> DataFrame:
