@@ -201,6 +201,20 @@ def test_licenses(spark, documents):
     assert [(r["doc_id"], r["license"], r["dice"], r["passages"]) for r in found] == [(1, "MIT", 1.0, 1)]
 
 
+def test_wrapped_and_embedded_notices(spark, documents):
+    texts = [
+        "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.",
+        "This work is licensed under the GNU General Public\nLicense, version 3.",
+        "As the last page of the handbook says, all of this is released under the MIT License and so are the pictures in it",
+        "Released under the MIT License\nLicensed under CC BY 4.0",
+        "A license is not a notice, and software is not a license.",
+    ]
+    found = licenses.scan_licenses(documents(list(enumerate(texts))), licenses.notice_templates(spark)).collect()
+    assert sorted((r["doc_id"], r["license"], r["dice"]) for r in found) == [
+        (0, "BSD-3-Clause", 1.0), (1, "GPL-3.0", 1.0), (2, "MIT", 1.0), (3, "CC-BY-4.0", 1.0), (3, "MIT", 1.0),
+    ]
+
+
 def test_token_files_round_trip(odd):
     index = token_files.write_token_files(odd, WORDS, 2).cache()
     library = Tokenizer.from_file(WORDS)

@@ -1,20 +1,24 @@
 """Licence notices in documents, by comparison with templates.
 
-A notice is a passage of its own: a line, or a sentence of one. Passages and
-templates are normalised (lower case, only letters and digits) and compared by
-the Dice coefficient over their distinct word bigrams. Two sets of sizes m and n
-can reach a coefficient of t only if the larger is at most (2 - t) / t times the
-smaller, which rules most templates out before any bigram is compared.
+Documents are cut into passages: sentences, however their lines
+are wrapped. A template is compared with a whole passage, with each of its lines, and
+with every stretch of the template's own length within it, by the Dice coefficient
+over distinct word pairs (lower case, only letters and digits).
+
+Two sets of sizes m and n can reach a coefficient of t only if the larger is at most
+(2 - t) / t times the smaller, and then share at least t / (2 - t) of the template's
+pairs. So whatever matches a template holds one of its few rarest-looking pairs, its
+keys, and only passages with a key are compared.
 
 Everything here is made of DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstar.llm.common import text_or_empty
+from tripstar.llm.common import stage, text_or_empty
 
 MIN_DICE = 0.8
 
@@ -52,12 +56,68 @@ def notice_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "license string, text string")
 
 
-def _bigrams(passage: Column) -> Column:
-    """The distinct word bigrams of a passage; none if it has fewer than two words."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " ")), " ")
+def _passages(text: Column) -> Column:
+    """The sentences of a text; a blank line ends one too, a line break does not."""
+    return F.split(text, r"(?<=[.!?])\s+|\n[ \t\r]*\n\s*")
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+
+
+def _pairs(text: Column) -> Column:
+    """The pairs of neighbouring words in order; none if there are fewer than two words."""
+    words = _words(text)
     following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(F.slice(words, 1, F.size(following)), following, lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(pairs)
+    return F.zip_with(F.slice(words, 1, F.size(following)), following, lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def _stretch(start: Column, length: Column) -> Column:
+    return F.struct(start.cast("int").alias("start"), length.cast("int").alias("length"))
+
+
+def _lines(passage: Column) -> Column:
+    """The pairs that each line of a passage spans."""
+    sizes = F.transform(F.split(passage, r"\n+"), lambda line: F.size(_words(line)))
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("lines"))
+
+    def add(state: Column, size: Column) -> Column:
+        line = F.array(_stretch(state["at"], size - 1))
+        return F.struct((state["at"] + size).alias("at"), F.concat(state["lines"], line).alias("lines"))
+
+    return F.aggregate(F.filter(sizes, lambda n: n > 0), empty, add, lambda state: state["lines"])
+
+
+def _matches(ratio: float, min_dice: float) -> Column:
+    """The stretches of ``pairs`` that match ``template_pairs``, with their coefficients."""
+    size, length = F.size("template_pairs"), F.size("pairs")
+    windows = F.when(
+        length > size, F.transform(F.sequence(F.lit(0), length - size), lambda start: _stretch(start, size))
+    ).otherwise(F.array().cast("array<struct<start:int,length:int>>"))
+    fitting = F.filter(
+        F.concat(F.array(_stretch(F.lit(0), length)), "lines", windows),
+        lambda s: (s["length"] * ratio >= size) & (s["length"] > 0),
+    )
+
+    def compare(s: Column) -> Column:
+        part = F.slice("pairs", s["start"] + 1, s["length"])
+        shared = F.size(F.array_intersect(part, F.col("template_pairs")))
+        dice = 2 * shared / (F.size(F.array_distinct(part)) + size)
+        return F.struct(dice.alias("dice"), s["start"].alias("start"), s["length"].alias("length"))
+
+    return F.filter(F.transform(fitting, compare), lambda s: s["dice"] >= min_dice)
+
+
+def _apart(found: Column) -> Column:
+    """The matches that overlap no earlier one of the array."""
+
+    def add(taken: Column, one: Column) -> Column:
+        meets = F.exists(
+            taken, lambda t: (t["start"] < one["start"] + one["length"]) & (one["start"] < t["start"] + t["length"])
+        )
+        return F.when(meets, taken).otherwise(F.concat(taken, F.array(one)))
+
+    return F.aggregate(found, F.slice(found, 1, 0), add)
 
 
 def scan_licenses(
@@ -71,36 +131,72 @@ def scan_licenses(
     """(key, license, dice, passages) for every licence that a document names.
 
     ``templates`` has ``license`` and ``text``, one passage a row, and must be small
-    enough for every executor. ``dice`` is the best coefficient of a passage with a
-    template of the licence, and ``passages`` counts those at ``min_dice`` or above.
-    A passage goes to the template it matches best, ties to the first licence by
-    name. Documents without a notice, NULL and empty texts have no row; documents
-    with equal keys share theirs.
+    enough for every executor. ``dice`` is the best coefficient of a stretch of text
+    with a template of the licence, and ``passages`` counts the stretches at
+    ``min_dice`` or above. Where they overlap, the best match counts, then the longest.
+    Licences share sentences; such a sentence goes to the licence that matches most
+    passages of the document best, then to the first by name. Documents without a
+    notice, NULL and empty texts have no row; documents with equal keys share theirs.
     """
     ratio = (2 - min_dice) / min_dice
-    known = (
-        templates.select("license", F.monotonically_increasing_id().alias("template"), _bigrams(F.col("text")).alias("pairs"))
-        .select("license", "template", F.size("pairs").alias("template_size"), F.explode("pairs").alias("pair"))
+    size = F.size("template_pairs")
+    # A pair with a long word is rare in most texts.
+    by_rarity = F.array_sort(
+        F.transform(
+            "template_pairs",
+            lambda p: F.struct((-F.array_max(F.transform(F.split(p, " "), F.length))).alias("n"), p.alias("pair")),
+        )
+    )
+    known = stage(
+        templates.select("license", F.array_distinct(_pairs(F.col("text"))).alias("template_pairs"))
+        .where(size > 0)
+        .withColumn("template", F.monotonically_increasing_id())
+        .withColumn("keys", F.slice(by_rarity["pair"], 1, size - F.ceil(size / ratio - 1e-9).cast("int") + 1)),
+        "license-templates",
+    )
+    keys = known.select("template", F.explode("keys").alias("pair"))
+    longer = F.array_max(F.transform(F.split("pair", " "), lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))
+    key_words = keys.agg(F.collect_set(longer["word"])).first()[0]
+
+    body = text_or_empty(text)
+
+    def may_match(text: Column) -> Column:
+        return F.exists(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word.isin(key_words))
+
+    passages = stage(
+        docs.where(may_match(body))
+        .select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("doc"), body.alias("body"))
+        .select("key", "doc", F.explode(_passages(F.col("body"))).alias("body"))
+        .where(may_match(F.col("body")))
+        .select("key", "doc", F.monotonically_increasing_id().alias("passage"), "body"),
+        "license-passages",
+    )
+    hits = (
+        passages.select("passage", F.explode(_pairs(F.col("body"))).alias("pair"))
+        .join(F.broadcast(keys), "pair").select("passage", "template").distinct()
+    )
+    found = stage(
+        hits.join(F.broadcast(known.drop("keys")), "template")
+        .join(passages, "passage").withColumn("pairs", _pairs(F.col("body")))
+        .where(F.size(F.array_intersect("pairs", "template_pairs")) * ratio >= size - 1e-9)
+        .withColumn("lines", _lines(F.col("body")))
+        .select("key", "doc", "passage", "license", F.explode(_matches(ratio, min_dice)).alias("match"))
+        .select("key", "doc", "passage", "license", "match.*"),
+        "license-matches",
     )
-    passages = (
-        docs.select(F.col(key).alias("key"), F.explode(F.split(text_or_empty(text), r"\n+|(?<=[.!?])\s+")).alias("passage"))
-        .select("key", F.monotonically_increasing_id().alias("passage"), _bigrams(F.col("passage")).alias("pairs"))
-        .withColumn("size", F.size("pairs"))
+    best = (
+        found.groupBy("doc", "passage", "license").agg(F.max("dice").alias("dice"))
+        .withColumn("top", F.max("dice").over(Window.partitionBy("passage")))
+        .where("dice = top").groupBy("doc", "license").agg(F.count("*").alias("support"))
     )
-    bounds = known.agg(F.min("template_size"), F.max("template_size")).first()
-    if bounds[0] is not None:
-        passages = passages.where(F.col("size").between(bounds[0] / ratio, bounds[1] * ratio))
-    fits = (F.col("size") <= F.col("template_size") * ratio) & (F.col("template_size") <= F.col("size") * ratio)
-    scored = (
-        passages.select("key", "passage", "size", F.explode("pairs").alias("pair"))
-        .join(F.broadcast(known), "pair")
-        .where(fits)
-        .groupBy("key", "passage", "license", "template", "size", "template_size")
-        .agg((2 * F.count("*") / (F.col("size") + F.col("template_size"))).alias("dice"))
-        .where(F.col("dice") >= min_dice)
+    order = F.struct(
+        (-F.col("dice")).alias("distance"), (-F.col("length")).alias("shortness"),
+        (-F.coalesce("support", F.lit(0))).alias("rank"), "license", "start", "length",
     )
-    best = scored.groupBy("key", "passage").agg(F.min(F.struct((-F.col("dice")).alias("distance"), "license")).alias("best"))
     return (
-        best.groupBy(F.col("key").alias(key), F.col("best.license").alias("license"))
-        .agg(F.max(-F.col("best.distance")).alias("dice"), F.count("*").alias("passages"))
+        found.join(best, ["doc", "license"], "left")
+        .groupBy("key", "passage").agg(F.array_sort(F.collect_set(order)).alias("found"))
+        .select("key", F.explode(_apart(F.col("found"))).alias("match"))
+        .groupBy(F.col("key").alias(key), F.col("match.license").alias("license"))
+        .agg(F.max(-F.col("match.distance")).alias("dice"), F.count("*").alias("passages"))
     )
