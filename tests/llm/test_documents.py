@@ -201,6 +201,12 @@ def test_licenses(spark, documents):
     assert [(r["doc_id"], r["license"], r["dice"], r["passages"]) for r in found] == [(1, "MIT", 1.0, 1)]
 
 
+def test_whole_license_texts(spark, documents):
+    texts = licenses.license_texts()
+    found = licenses.scan_licenses(documents(list(enumerate(t for _, t in texts))), licenses.notice_templates(spark)).collect()
+    assert sorted((texts[r["doc_id"]][0], r["license"], r["dice"]) for r in found) == [(name, name, 1.0) for name, _ in texts]
+
+
 def test_wrapped_and_embedded_notices(spark, documents):
     texts = [
         "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.",

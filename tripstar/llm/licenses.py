@@ -1,6 +1,6 @@
-"""Licence notices in documents, by comparison with templates.
+"""Licence notices, headers and texts in documents, by comparison with templates.
 
-Documents are cut into passages: sentences, however their lines
+Documents and licence texts are cut into passages: sentences, however their lines
 are wrapped. A template is compared with a whole passage, with each of its lines, and
 with every stretch of the template's own length within it, by the Dice coefficient
 over distinct word pairs (lower case, only letters and digits).
@@ -15,14 +15,18 @@ Everything here is made of DataFrame functions.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar.llm.common import stage, text_or_empty
 
 MIN_DICE = 0.8
+# Shorter passages of a licence text, such as headings, do not tell a licence.
+MIN_TEXT_PAIRS = 7
 
-# Usual short notices, by SPDX identifier.
+# Usual short notices and headers, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "This project is licensed under the Apache License 2.0."),
@@ -48,12 +52,44 @@ NOTICES = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
 ]
 
+# Licences whose text is that of another one but for a few passages.
+_AFFERO = """
+The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software.
+The GNU General Public License permits making a modified version and letting the public access it on a server without ever releasing its source code to the public.
+The GNU Affero General Public License is designed specifically to ensure that, in such cases, the modified source code becomes available to the community.
+It requires the operator of a network server to provide the source code of the modified version running there to the users of that server.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer network (if your version supports such interaction) an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding Source from a network server at no charge, through some standard or customary means of facilitating copying of software.
+"""
+_CREATIVE_COMMONS = {
+    "CC-BY-4.0": "Attribution",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+}
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """(license, text) of whole licences, by SPDX identifier."""
+    stored = files("tripstar.llm") / "license_texts"
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in stored.iterdir() if f.name.endswith(".txt")}
+    bsd, gpl, share_alike = texts["BSD-3-Clause"], texts["GPL-3.0"], texts["CC-BY-SA-4.0"]
+    texts["BSD-2-Clause"] = bsd[: bsd.index("3. Neither")] + bsd[bsd.index("THIS SOFTWARE") :]
+    terms = gpl[gpl.index("0. Definitions.") : gpl.index("13. Use with")] + gpl[gpl.index("14. Revised") :]
+    texts["AGPL-3.0"] = _AFFERO + terms.replace("GNU General", "GNU Affero General")
+    others = share_alike[: share_alike.index("  b. ShareAlike.")] + share_alike[share_alike.index("Section 4 --") :]
+    for name, title in _CREATIVE_COMMONS.items():
+        texts[name] = others.replace("Attribution-ShareAlike", title)
+    return sorted(texts.items())
+
 
 def notice_templates(spark: SparkSession) -> DataFrame:
-    """(license, text) of the built-in notices."""
-    return spark.createDataFrame(NOTICES, "license string, text string")
+    """(license, text) of the built-in notices, and of each passage of the licence texts."""
+    notices = spark.createDataFrame(NOTICES, "license string, text string")
+    texts = spark.createDataFrame(license_texts(), "license string, text string")
+    passages = texts.select("license", F.explode(_passages(F.col("text"))).alias("text"))
+    return notices.union(passages.where(F.size(F.array_distinct(_pairs(F.col("text")))) >= MIN_TEXT_PAIRS)).distinct()
 
 
 def _passages(text: Column) -> Column:
