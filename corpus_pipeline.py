@@ -14,11 +14,20 @@ from tripstar.llm import language, mixing, pieces, private_data, queries, simhas
 from tripstar.llm.common import stage
 
 
+# A document is in no known language if its score lies this many standard deviations
+# below the mean of the labelled ones, which practically none of them does.
+MAX_DEVIATIONS = 6
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that share n-grams with a language learned from the labelled ones."""
+    """Documents about as near to a language's profile as the labelled ones are."""
     profiles = language.learn_profiles(docs.where(~queries.held_out()))
-    known = language.identify_language(docs, profiles, predicted="_predicted", score="_score")
-    return known.where((F.col("_predicted") != language.UNDETERMINED) & (F.col("_score") > 0)).select(docs.columns)
+    scored = language.identify_language(docs, profiles, predicted="_predicted", score="_score")
+    scored = stage(scored.where(F.col("_predicted") != language.UNDETERMINED), "corpus-language-scores")
+    labelled = scored.where(F.col("lang").isin(profiles.languages))
+    mean, deviation = labelled.agg(F.avg("_score"), F.stddev_pop("_score")).first()
+    least = 0.0 if mean is None else mean - MAX_DEVIATIONS * deviation - 1e-9
+    return scored.where((F.col("_score") > 0) & (F.col("_score") >= least)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
