@@ -8,7 +8,7 @@ import pytest
 from tripstar import jobs
 from tripstar.plans.duckdb_sql import REPORT_SQL
 
-from conftest import duck
+from trip_tables import duck
 
 
 def _norm(v):

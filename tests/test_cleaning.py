@@ -9,7 +9,7 @@ from tripstar.functions.expressions import distance_band
 from tripstar.schemas import CLEANED_COLUMNS
 from tripstar.sources.trips import normalize_missing
 
-from conftest import raw_rows
+from trip_tables import raw_rows
 
 
 def _row(n, pickup, secs, distance, fare, tip, total, passengers):

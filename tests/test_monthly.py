@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import raw_rows
+from trip_tables import raw_rows
 
 from tripstar import jobs
 from tripstar.functions.expressions import to_measure

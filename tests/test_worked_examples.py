@@ -11,7 +11,7 @@ from tripstar.operators.profile import anomaly_rates_by_vendor
 from tripstar.plans import insights, reports
 from tripstar.schemas import DIM_LOCATION_SCHEMA
 
-from conftest import raw_rows
+from trip_tables import raw_rows
 
 MONDAY, SATURDAY = dt.date(2025, 1, 6), dt.date(2025, 1, 11)
 
