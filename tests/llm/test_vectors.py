@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripstar.llm import components, embedding_dedup, topk
+from tripstar.llm import vectors as vectors_module
 
 SCHEMA = "vec_id long, embedding array<double>, label int, n_links string"
 
@@ -44,11 +45,11 @@ def test_embedding_duplicates(spark, rows, block, monkeypatch):
 
 @pytest.mark.parametrize("bins", [1024, 7])
 def test_top_k(spark, bins, monkeypatch):
-    monkeypatch.setattr(topk, "VECTOR_BLOCK", 50)
+    monkeypatch.setattr(vectors_module, "BLOCK_ROWS", 3)
     rng = np.random.default_rng(5)
     vectors = rng.integers(-3, 4, (200, 4)).tolist()
     df = spark.createDataFrame([*enumerate(vectors), (500, None), (550, [None, 1]), (600, [1])], "vec_id long, embedding array<long>")
-    found = topk.top_k(df, F.col("vec_id") % 50 == 0).collect()
+    found = topk.top_k(df, F.col("vec_id") % 50 == 0, bins=bins).collect()
     expected = []
     for q in range(0, 200, 50):
         best = sorted((-int(np.dot(vectors[q], v)), i) for i, v in enumerate(vectors) if i != q)[:5]

@@ -17,84 +17,72 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.llm.common import stage
-from tripstar.llm.vectors import blocks, matrix, usable
+from tripstar.llm.vectors import compare_in_blocks, score_tiles, usable
 
 # Intervals into which a range of scores is divided at a time.
 BINS = 1_024
-# Queries and vectors whose scores one task holds at a time.
-QUERY_BLOCK = 512
-VECTOR_BLOCK = 8_192
-# Whole numbers up to this are exact in floating point, where products are fast.
-_EXACT = 2**53
-
-
-def _scores(queries: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
-    """Inner products, with the lowest possible number where a query meets itself."""
-    q, x = matrix(queries["vector"]), matrix(others["vector"])
-    if float(abs(q).max()) * float(abs(x).max()) * q.shape[1] < _EXACT:
-        scores = (q.astype(float) @ x.astype(float).T).astype(np.int64)
-    else:
-        scores = q @ x.T
-    own = queries["row"].to_numpy()[:, None] == others["row"].to_numpy()
-    scores[own] = np.iinfo(np.int64).min
-    return scores
-
-
-def _per_block(rows: DataFrame, state: DataFrame, block_counts: tuple[int, int], work: Callable, schema: str) -> DataFrame:
-    """Run ``work(queries, others)`` on every block of queries against every block of rows."""
-    query_blocks, vector_blocks = block_counts
-
-    def dealt(df: DataFrame, own: str, count: int, other: str, other_count: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(count))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other_count - 1).cast("bigint")))
-        )
-
-    queries = dealt(rows.join(state, "row"), "query_block", query_blocks, "vector_block", vector_blocks)
-    others = dealt(rows, "vector_block", vector_blocks, "query_block", query_blocks)
-    both = queries.unionByName(others, allowMissingColumns=True)
-
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        asking = group["need"].notna()
-        queries, others = group[asking], group[~asking]
-        if queries.empty or others.empty:
-            return pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
-        return work(queries, others)
-
-    # Vectors of other lengths have no inner product with a query.
-    return both.groupBy("length", "query_block", "vector_block").applyInPandas(run, schema)
-
-
-def _count_scores(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-    """Scores per interval of each query's range, from the top down to the k-th best here."""
-    scores = _scores(queries, others)
-    low, span, need = (queries[c].to_numpy(np.int64)[:, None] for c in ("low", "span", "need"))
-    width = -(-span // BINS)
-    bins = np.where((scores >= low) & (scores < low + span), (scores - low) // width, BINS)
-    flat = (bins + np.arange(len(queries))[:, None] * (BINS + 1)).ravel()
-    counts = np.bincount(flat, minlength=len(queries) * (BINS + 1)).reshape(len(queries), BINS + 1)[:, :BINS]
-    above = counts[:, ::-1].cumsum(1)[:, ::-1] - counts
-    at, bin_ = np.nonzero((counts > 0) & (above < need))
-    return pd.DataFrame({"row": queries["row"].to_numpy()[at], "bin": bin_, "n": counts[at, bin_]})
+
+
+def _numbers(rows: pd.DataFrame, *columns: str) -> tuple[np.ndarray, ...]:
+    return tuple(rows[c].to_numpy(np.int64)[:, None] for c in columns)
+
+
+def _count_scores(bins: int) -> Callable:
+    def count(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        """Scores per interval of each query's range, from the top down to the k-th best here."""
+        found = []
+        for these, tiles in score_tiles(queries, others):
+            asking = queries.iloc[these]
+            low, span, need = _numbers(asking, "low", "span", "need")
+            width = -(-span // bins)
+            first = np.arange(len(asking))[:, None] * (bins + 1)
+            counts = np.zeros((len(asking), bins + 1), np.int64)
+            for _, scores in tiles:
+                place = np.where((scores >= low) & (scores < low + span), (scores - low) // width, bins)
+                counts += np.bincount((place + first).ravel(), minlength=counts.size).reshape(counts.shape)
+            counts = counts[:, :bins]
+            above = counts[:, ::-1].cumsum(1)[:, ::-1] - counts
+            at, bin_ = np.nonzero((counts > 0) & (above < need))
+            found.append(pd.DataFrame({"row": asking["row"].to_numpy()[at], "bin": bin_, "n": counts[at, bin_]}))
+        return pd.concat(found)
+
+    return count
 
 
 def _collect_best(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
     """Vectors above each query's k-th best score, and the first ids that equal it."""
     others = others.sort_values(["id", "row"])
-    scores = _scores(queries, others)
-    low, need = (queries[c].to_numpy(np.int64)[:, None] for c in ("low", "need"))
-    equal = scores == low
-    at, other = np.nonzero((scores > low) | (equal & (equal.cumsum(1) <= need)))
-    return pd.DataFrame(
-        {
-            "row": queries["row"].to_numpy()[at],
-            "other": others["row"].to_numpy()[other],
-            "id": others["id"].to_numpy()[other],
-            "score": scores[at, other],
-        }
-    )
-
-
-def top_k(vectors: DataFrame, is_query: Column, k: int = 5, *, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    found = []
+    for these, tiles in score_tiles(queries, others):
+        asking = queries.iloc[these]
+        low, need = _numbers(asking, "low", "need")
+        for those, scores in tiles:
+            equal = scores == low
+            at, other = np.nonzero((scores > low) | (equal & (equal.cumsum(1) <= need)))
+            need = need - equal.sum(1, keepdims=True)
+            other_rows = others.iloc[those]
+            found.append(
+                pd.DataFrame(
+                    {
+                        "row": asking["row"].to_numpy()[at],
+                        "other": other_rows["row"].to_numpy()[other],
+                        "id": other_rows["id"].to_numpy()[other],
+                        "score": scores[at, other],
+                    }
+                )
+            )
+    return pd.concat(found)
+
+
+def top_k(
+    vectors: DataFrame,
+    is_query: Column,
+    k: int = 5,
+    *,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    bins: int = BINS,
+) -> DataFrame:
     """(query_id, rank, key, score): the ``k`` best other rows for every query row.
 
     ``vector`` is an array of whole numbers; scores are exact inner products. Ties
@@ -118,7 +106,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, *, key: str = "vec_i
     count, queries, longest = norms.agg(
         F.count("*"), F.count_if("asks"), F.coalesce(F.max("norm"), F.lit(0.0))
     ).first()
-    dealt = (blocks(queries, QUERY_BLOCK), blocks(count, VECTOR_BLOCK))
+
+    def per_block(state: DataFrame, work: Callable, schema: str) -> DataFrame:
+        # Vectors of other lengths have no inner product with a query.
+        return compare_in_blocks(rows.join(state, "row"), rows, ["length"], (queries, count), work, schema)
+
     # No score lies further from zero than the product of the lengths.
     reach = F.ceil(F.col("norm") * (longest * 1.000001)) + 1
     state = norms.where("asks").select(
@@ -127,9 +119,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, *, key: str = "vec_i
     rows = rows.drop("asks")
     widest = 2 * (longest * longest * 1.000001 + 2) + 1
     while widest > 1:
-        widest = -(-int(widest) // BINS)
-        state = stage(_narrowed(state, _per_block(rows, state, dealt, _count_scores, "row long, bin long, n long")), "top-k-ranges")
-    found = _per_block(rows, state, dealt, _collect_best, "row long, other long, id long, score long")
+        widest = -(-int(widest) // bins)
+        counts = per_block(state, _count_scores(bins), "row long, bin long, n long")
+        state = stage(_narrowed(state, counts, bins), "top-k-ranges")
+    found = per_block(state, _collect_best, "row long, other long, id long, score long")
     order = Window.partitionBy("row").orderBy(F.desc("score"), "id", "other")
     return (
         found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -138,7 +131,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, *, key: str = "vec_i
     )
 
 
-def _narrowed(state: DataFrame, counts: DataFrame) -> DataFrame:
+def _narrowed(state: DataFrame, counts: DataFrame, bins: int) -> DataFrame:
     """Each query's range cut down to the interval that holds its k-th best score.
 
     A query with fewer than k others keeps the bottom of its range, which all
@@ -152,7 +145,7 @@ def _narrowed(state: DataFrame, counts: DataFrame) -> DataFrame:
         .where((F.col("above") < F.col("need")) & (F.col("above") + F.col("n") >= F.col("need")))
         .select("row", "bin", "above")
     )
-    width = F.ceil(F.col("span") / BINS)
+    width = F.ceil(F.col("span") / bins)
     return state.join(chosen, "row", "left").select(
         "row",
         (F.col("low") + F.coalesce("bin", F.lit(0)) * width).alias("low"),
