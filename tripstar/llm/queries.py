@@ -16,6 +16,8 @@ from tripstar.llm import (
     language,
     licenses,
     mixing,
+    page_layouts,
+    page_text,
     pieces,
     private_data,
     simhash,
@@ -120,3 +122,9 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     index = token_files.write_token_files(docs, model_path(WORD_TOKENIZER), END_OF_DOCUMENT)
     return token_files.sequence_digests(index)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.extract_main_text(_table(spark, data_dir, "pages"), page_layouts.general_labeller())
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
