@@ -195,6 +195,23 @@ def test_names_beside_their_address_go(documents):
     assert [(s["kind"], s["start"], s["end"]) for s in spans] == [("removed", 0, 4), ("removed", 5, 8), ("email", 10, 31)]
 
 
+def test_columns_named_like_the_operators_own(documents):
+    names = "doc_id long, text string, terms string, removed int, parts int, `row` int, text_hash long, body string"
+    docs = documents([(1, "write to a@b.example", "kept", 1, 2, 3, 4, "kept"), (2, None, None, None, None, None, None, None)], names)
+    first, second = private_data.remove_private_data(docs).orderBy("doc_id").collect()
+    assert tuple(first) == (1, "write to [email]", "kept", 1, 2, 3, 4, "kept") and second["text"] is None
+    found = private_data.find_private_data(docs)
+    assert found.columns == [*docs.columns, "private_spans"] and found.count() == 2
+
+
+def test_long_lists_of_addresses(documents):
+    """Work grows with the length of a text; the addresses are made up."""
+    lines = [f"Person number{i} writes from user{i}@mail{i % 7}.example on most days" for i in range(30_000)]
+    docs = documents([(i, "\n".join(lines)) for i in range(1)] + [(9, " 12 " * 3_000)])
+    found = {r["doc_id"]: r["text"] for r in private_data.remove_private_data(docs).collect()}
+    assert found[0] == "\n".join(re.sub(r"\S+@\S+", "[email]", line) for line in lines)
+
+
 def test_licenses(spark, documents):
     docs = documents([(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "released UNDER the mit licence"), (3, None), (4, "")])
     found = licenses.scan_licenses(docs, licenses.notice_templates(spark)).collect()

@@ -7,9 +7,13 @@ strongly is estimated from the corpus, as in information-theoretic sanitisation:
     disclosure(term, entity) = PMI(term; entity) / IC(entity)
 
 with PMI(t; e) = log(p(t, e) / (p(t) p(e))) and IC(e) = -log p(e), where
-probabilities are shares of distinct texts. It is 1 when every text with the term
-holds the entity, and 0 when the two are independent. In texts with the entity,
-terms at or above one threshold are generalised and above a higher one removed.
+probabilities are shares of distinct texts, and a text counts for both if they stand in
+the same stretch of it. It is 1 when every text with the term holds the entity nearby,
+and 0 when the two are independent. In stretches with the entity, terms at or above one
+threshold make the text's list of terms to generalise, and above a higher one to remove.
+
+Long texts are searched in stretches of some 2,000 characters that end between words, so
+the work grows with their length.
 
 Everything here is made of DataFrame functions.
 """
@@ -29,7 +33,7 @@ from tripstar.plans.joins import sized_broadcast
 MIN_TEXTS = 3
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
-# Rows up to which entities and terms are sent to every executor.
+# Rows up to which terms are sent to every executor.
 BROADCAST_ROWS = 200_000
 
 # Java patterns. Possessive quantifiers and look-behinds keep them linear on
@@ -49,6 +53,8 @@ _IP_PARTS = r"^(?:(?:^|\.)0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(?=\.
 # A character that a text must hold for the pattern to match; spares most scans.
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 _WORD_BREAK = r"[^\p{L}\p{N}]+"
+# A stretch ends after a letter before white space, where neither an entity nor a word goes on.
+_STRETCH = r"(?s).{2000}.*?\p{L}(?=\s)|.+"
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
 
@@ -87,20 +93,45 @@ def _located(text: Column, pattern: Column, kind: str, rank: int) -> Column:
     return F.aggregate(F.slice(steps, 1, F.size(matches)), empty, add, lambda state: state["spans"])
 
 
+def _stretches(text: Column) -> Column:
+    """The text in stretches: an array of (text, spans), with spans by start and then kind."""
+    none = F.array().cast(f"array<{_SPAN}>")
+
+    def searched(part: Column) -> Column:
+        found = []
+        for rank, (kind, pattern) in enumerate(PATTERNS.items()):
+            present = part.rlike(pattern)
+            if kind in _NEEDS:
+                present = F.contains(part, F.lit(_NEEDS[kind])) & present
+            found.append(F.when(present, _valid(_located(part, F.lit(pattern), kind, rank), kind)).otherwise(none))
+        return F.struct(part.alias("text"), F.array_sort(F.concat(*found)).alias("spans"))
+
+    return F.transform(F.regexp_extract_all(text, F.lit(_STRETCH), F.lit(0)), searched)
+
+
+def _spans(stretches: Column) -> Column:
+    """The spans of all stretches, with their places in the whole text."""
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("found"))
+
+    def add(state: Column, part: Column) -> Column:
+        moved = F.transform(
+            part["spans"],
+            lambda s: s.withField("start", s["start"] + state["at"]).withField("end", s["end"] + state["at"]),
+        )
+        return F.struct(
+            (state["at"] + F.length(part["text"])).alias("at"), F.concat(state["found"], F.array(moved)).alias("found")
+        )
+
+    return F.aggregate(stretches, empty, add, lambda state: F.flatten(state["found"]))
+
+
 def entity_spans(text: Column) -> Column:
     """The personal data in a text as an array of spans, by start and then kind.
 
     A span is (start, rank, end, kind, value), rank being the kind's place in
     ``PATTERNS``. Kinds are searched independently and may overlap.
     """
-    none = F.array().cast(f"array<{_SPAN}>")
-    found = []
-    for rank, (kind, pattern) in enumerate(PATTERNS.items()):
-        present = text.rlike(pattern)
-        if kind in _NEEDS:
-            present = F.contains(text, F.lit(_NEEDS[kind])) & present
-        found.append(F.when(present, _valid(_located(text, F.lit(pattern), kind, rank), kind)).otherwise(none))
-    return F.array_sort(F.concat(*found))
+    return _spans(_stretches(text))
 
 
 def _replaced(text: Column, spans: Column, instead: Callable[[Column, Column], Column]) -> Column:
@@ -141,32 +172,33 @@ def disclosing_terms(
     ``terms`` has all of them in lower case, ``removed`` those strong enough to
     remove. Terms are the words outside entities, also if an entity holds them too,
     like the name in an address. Equal texts count once. Only entities and pairs in
-    ``min_texts`` texts or more are weighed, so the pairs that meet in a shuffle come
-    from texts with a repeated entity; the counts of their terms cover the whole corpus.
+    ``min_texts`` texts or more are weighed. Pairs come from within a stretch of text, so
+    their number grows with the length of texts and not with its square; the counts of
+    their terms cover the whole corpus.
     """
     body = text_or_empty(text)
-    texts = docs.select(F.xxhash64(body).alias("text_hash"), body.alias("body"))
+    texts = docs.select(F.xxhash64(body).alias("text_hash"), _stretches(body).alias("parts"))
+    holds = F.exists("parts", lambda part: F.size(part["spans"]) > 0)
+
+    def words(part: Column) -> Column:
+        return F.array_distinct(F.split(F.lower(_blanked(part["text"], part["spans"])), _WORD_BREAK))
 
-    def words(body: Column) -> Column:
-        return F.array_distinct(F.split(F.lower(body), _WORD_BREAK))
+    def near(part: Column) -> Column:
+        entities = F.array_distinct(F.transform(part["spans"], lambda s: F.lower(s["value"])))
+        return F.struct(entities.alias("entities"), words(part).alias("words"))
 
     holding = stage(
-        texts.withColumn("spans", entity_spans(F.col("body")))
-        .where(F.size("spans") > 0)
-        .select(
-            "text_hash",
-            F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"]))).alias("entities"),
-            words(_blanked(F.col("body"), F.col("spans"))).alias("words"),
-        )
-        .dropDuplicates(["text_hash"]),
+        texts.where(holds).select("text_hash", F.transform("parts", near).alias("parts")).dropDuplicates(["text_hash"]),
         "texts-with-entities",
     )
-    entities = holding.select("text_hash", F.explode("entities").alias("entity"))
+    entities = holding.select("text_hash", F.explode(F.array_distinct(F.flatten("parts.entities"))).alias("entity"))
     repeated = entities.groupBy("entity").agg(F.count("*").alias("entity_texts")).where(F.col("entity_texts") >= min_texts)
     together = stage(
-        entities.join(repeated, "entity").join(holding.select("text_hash", "words"), "text_hash")
+        holding.select("text_hash", F.explode("parts").alias("part"))
+        .select("text_hash", F.explode("part.entities").alias("entity"), "part.words")
+        .join(repeated, "entity")
         .select("text_hash", "entity", "entity_texts", F.explode("words").alias("term"))
-        .where("term != ''"),
+        .where("term != ''").distinct(),
         "terms-with-entities",
     )
     all_texts = texts.agg(F.countDistinct("text_hash")).first()[0]
@@ -177,7 +209,7 @@ def disclosing_terms(
 
     # Texts with any entity already show most common words to be too common. The
     # rest are counted in all other texts as well.
-    seen = holding.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("seen_texts"))
+    seen = holding.select(F.explode(F.array_distinct(F.flatten("parts.words"))).alias("term")).groupBy("term").agg(F.count("*").alias("seen_texts"))
     pairs = stage(
         together.groupBy("entity", "term")
         .agg(F.count("*").alias("both"), F.first("entity_texts").alias("entity_texts"))
@@ -189,8 +221,8 @@ def disclosing_terms(
     )
     candidates = sized_broadcast(pairs.select("term").distinct(), BROADCAST_ROWS)
     elsewhere = (
-        texts.where(F.size(entity_spans(F.col("body"))) == 0)
-        .select("text_hash", F.explode(words(F.col("body"))).alias("term"))
+        texts.where(~holds)
+        .select("text_hash", F.explode(F.array_distinct(F.flatten(F.transform("parts", words)))).alias("term"))
         .join(candidates, "term", "left_semi")
         .groupBy("term").agg(F.countDistinct("text_hash").alias("other_texts"))
     )
@@ -211,38 +243,42 @@ def disclosing_terms(
     )
 
 
-def find_private_data(docs: DataFrame, *, text: str = "text", spans: str = "private_spans") -> DataFrame:
-    """``docs`` with the spans of personal data and disclosing terms in each text.
-
-    Kinds are those of ``PATTERNS``, then ``general`` for terms to generalise and
-    ``removed`` for terms to remove. A NULL or empty text has none.
-    """
-    body = text_or_empty(text)
-    terms = sized_broadcast(disclosing_terms(docs, text=text), BROADCAST_ROWS)
+def _searched(docs: DataFrame, text: str) -> DataFrame:
+    """(row, parts): each row as a whole, and its text in stretches with all spans to hide."""
+    terms = stage(disclosing_terms(docs, text=text), "terms-of-texts")
     # Terms are letters and digits only, so they can stand in a pattern as they are.
     pattern = F.concat(
         F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])")
     )
-    located = F.transform(
-        _located(_blanked(body, F.col(spans)), pattern, "general", len(PATTERNS)),
-        lambda s: F.when(F.array_contains("removed", F.lower(s["value"])), s.withField("kind", F.lit("removed"))).otherwise(s),
-    )
-    both = F.when(F.col("terms").isNull(), F.col(spans)).otherwise(F.array_sort(F.concat(spans, located)))
+
+    def with_terms(part: Column) -> Column:
+        located = F.transform(
+            _located(_blanked(part["text"], part["spans"]), pattern, "general", len(PATTERNS)),
+            lambda s: F.when(F.array_contains("removed", F.lower(s["value"])), s.withField("kind", F.lit("removed"))).otherwise(s),
+        )
+        return part.withField("spans", F.array_sort(F.concat(part["spans"], located)))
+
+    parts = F.when(F.col("terms").isNull(), F.col("parts")).otherwise(F.transform("parts", with_terms))
+    rows = docs.select(F.struct("*").alias("row"), text_or_empty(text).alias("body"))
     return (
-        docs.withColumn("_text_hash", F.xxhash64(body))
-        .withColumn(spans, entity_spans(body))
-        .join(terms.withColumnRenamed("text_hash", "_text_hash"), "_text_hash", "left")
-        .withColumn(spans, both)
-        .drop("_text_hash", "terms", "removed")
+        rows.select("row", F.xxhash64("body").alias("text_hash"), _stretches(F.col("body")).alias("parts"))
+        .join(terms, "text_hash", "left")
+        .select("row", parts.alias("parts"))
     )
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets, or by nothing.
+def find_private_data(docs: DataFrame, *, text: str = "text", spans: str = "private_spans") -> DataFrame:
+    """``docs`` with the spans of personal data and disclosing terms in each text.
 
-    A generalised term becomes ``[number]`` or ``[word]``. Where spans overlap, all
-    that they cover goes.
+    Kinds are those of ``PATTERNS``, then ``general`` for terms to generalise and
+    ``removed`` for terms to remove. A NULL or empty text has none.
     """
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != spans]
+    return _searched(docs, text).select(*kept, _spans(F.col("parts")).alias(spans))
+
+
+def _hidden(part: Column) -> Column:
+    """A stretch with each span replaced by its kind in brackets, or by nothing."""
 
     def label(span: Column, start: Column) -> Column:
         general = F.when(span["value"].rlike("^[0-9]+$"), "[number]").otherwise("[word]")
@@ -251,13 +287,16 @@ def without_spans(text: Column, spans: Column) -> Column:
             F.concat(F.lit("["), span["kind"], F.lit("]"))
         )
 
-    return _replaced(text, spans, label)
+    return _replaced(part["text"], part["spans"], label)
 
 
 def remove_private_data(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """``docs`` with personal data and disclosing terms taken out of each text.
 
-    All documents stay, and texts without either stay as they are, NULL included.
+    Personal data becomes its kind in brackets, like ``[email]``, and a generalised term
+    ``[number]`` or ``[word]``. Where spans overlap, all that they cover goes. All documents
+    stay, and texts without either stay as they are, NULL included.
     """
-    found = find_private_data(docs, text=text, spans="_spans")
-    return found.withColumn(text, without_spans(F.col(text), F.col("_spans"))).drop("_spans").select(docs.columns)
+    row = F.col("row")
+    clean = F.when(row[text].isNotNull(), F.array_join(F.transform("parts", _hidden), ""))
+    return _searched(docs, text).select(*[clean.alias(c) if c == text else row[c].alias(c) for c in docs.columns])
