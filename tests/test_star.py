@@ -1,26 +1,30 @@
 """Loading the star: ids, re-runs, insert-only dimensions, validation failures."""
 
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripstar import jobs
 from tripstar.operators.dimensions import build_dim_location_delivery, location_changes, merge_dim_location
-from tripstar.operators.fact import MissingColumnsError, build_fact, require_columns, with_positions
+from tripstar.operators.fact import MissingColumnsError, assign_trip_ids, require_columns, with_positions
 from tripstar.plans import star
+from tripstar.operators.clean import clean_trips
+from tripstar.plans import monthly
+from tripstar.sources.trips import delivered_trips
 from tripstar.schemas import DIM_LOCATION_SCHEMA, FACT_SCHEMA
 from tripstar.tables import TripTables
 
 
 def test_trip_ids_are_dense_however_files_are_split(spark, sf001, workdir):
-    with_positions(TripTables(spark, sf001).cleaned.repartition(5)).write.parquet(f"{workdir}/staged")
+    with_positions(TripTables(spark, sf001).fact.repartition(5)).write.parquet(f"{workdir}/staged")
     numbered = []
     default = spark.conf.get("spark.sql.files.maxPartitionBytes")
     for split in (default, "100k"):
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
         try:
-            fact = build_fact(spark.read.parquet(f"{workdir}/staged"))
+            fact = assign_trip_ids(spark.read.parquet(f"{workdir}/staged"))
             numbered.append(fact.select("trip_id", "pickup_datetime", "total_amount").toPandas())
         finally:
             spark.conf.set("spark.sql.files.maxPartitionBytes", default)
@@ -171,3 +175,46 @@ def test_reports_over_the_published_star_match_raw(spark, tiny, workdir):
         from_raw = getattr(jobs, name)(spark, tiny)
         assert from_star.columns == from_raw.columns, name
         assert sorted(map(repr, from_star.collect())) == sorted(map(repr, from_raw.collect())), name
+
+
+def _months(spark, root):
+    loaded = star.read_star(spark, root)
+    return sorted(map(tuple, monthly.stored_months(loaded["fact_trips"], loaded["dim_datetime"]).collect()))
+
+
+def test_adding_a_month_keeps_the_other(spark, tiny, workdir):
+    jobs.load_star_schema(spark, tiny, root=workdir)
+    january = {r["trip_id"]: r for r in star.read_star(spark, workdir)["fact_trips"].collect()}
+    first = sorted(map(tuple, jobs.add_month_to_star(spark, tiny, root=workdir).collect()))
+    assert [str(r[0]) for r in first] == ["2025-01-01", "2025-02-01"] and first[0][1] == len(january)
+    assert sorted(map(tuple, jobs.add_month_to_star(spark, tiny, root=workdir).collect())) == first
+    facts = {r["trip_id"]: r for r in star.read_star(spark, workdir)["fact_trips"].collect()}
+    assert len(facts) == first[0][1] + first[1][1]
+    assert {i: r for i, r in facts.items() if r["pickup_datetime"].month == 1} == january
+    february = TripTables(spark, tiny, *jobs.NEXT_MONTH).path("trip_records_next")
+    expected = clean_trips(delivered_trips(spark, february), *jobs.NEXT_MONTH).count()
+    assert first[1][1] == expected
+
+
+def test_a_failed_addition_changes_and_leaves_nothing(spark, tiny, workdir, monkeypatch):
+    jobs.load_star_schema(spark, tiny, root=workdir)
+    before, folders = _months(spark, workdir), sorted(str(p) for p in pathlib.Path(workdir).glob("*/load=*"))
+    raw = TripTables(spark, tiny).path("trip_records_next")
+    unknown_zone = delivered_trips(spark, raw).withColumn("PULocationID", F.lit(999).cast("bigint"))
+    unknown_zone.write.parquet(f"{workdir}-raw")
+    t = TripTables(spark, tiny)
+    with pytest.raises(star.StarValidationError, match="fk_missing"):
+        star.add_period_to_star(spark, f"{workdir}-raw", t.zones, [], workdir, *jobs.NEXT_MONTH)
+    assert _months(spark, workdir) == before
+    assert sorted(str(p) for p in pathlib.Path(workdir).glob("*/load=*")) == folders
+
+
+def test_a_period_across_a_stored_border(spark, tiny, workdir):
+    """Facts outside the added period stay, with their ids; those inside are replaced."""
+    t = TripTables(spark, tiny)
+    jobs.load_star_schema(spark, tiny, root=workdir)
+    before = {r["trip_id"] for r in star.read_star(spark, workdir)["fact_trips"].where("pickup_date < '2025-01-20'").collect()}
+    star.add_period_to_star(spark, t.path("trip_records"), t.zones, [], workdir, "2025-01-20", "2025-02-01")
+    facts = star.read_star(spark, workdir)["fact_trips"]
+    assert {r["trip_id"] for r in facts.where("pickup_date < '2025-01-20'").collect()} == before
+    assert facts.count() == facts.select("trip_id").distinct().count() == t.fact.count()

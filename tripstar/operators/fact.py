@@ -37,13 +37,12 @@ def require_columns(df: DataFrame, columns: list[str] | None = None) -> None:
         raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
 
 
-def conform_fact(cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def conform_fact(cleaned: DataFrame) -> DataFrame:
     """The fact columns (all but ``trip_id``) from cleaned trips.
 
     Renames eight columns, keeps the 31 load columns in table order, turns NaN
     into NULL and coerces measures to ``decimal(18,6)`` (half up). Other
-    columns, such as ``store_and_fwd_flag``, are dropped unless named in
-    ``keep``. One projection; no shuffle.
+    columns, such as ``store_and_fwd_flag``, are dropped. One projection; no shuffle.
     """
     require_columns(cleaned)
     back = {v: k for k, v in FACT_RENAMES.items()}
@@ -55,7 +54,7 @@ def conform_fact(cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         else:
             expr = source.cast(field.dataType)
         exprs.append(expr.alias(field.name))
-    return cleaned.select(*exprs, *keep)
+    return cleaned.select(*exprs)
 
 
 def with_positions(df: DataFrame) -> DataFrame:
@@ -68,8 +67,8 @@ def with_positions(df: DataFrame) -> DataFrame:
     return df.withColumns({PART: F.spark_partition_id(), POSITION: place})
 
 
-def assign_trip_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
-    """Dense ids 1..n in front, from the positions that :func:`with_positions` stored.
+def assign_trip_ids(df: DataFrame, id_col: str = "trip_id", after: int = 0) -> DataFrame:
+    """Dense ids in front, from ``after`` + 1 on, from the positions that :func:`with_positions` stored.
 
     The rows of each part are counted (one small row per part), and the running
     total before a part is added to the positions in it. That table is
@@ -78,10 +77,5 @@ def assign_trip_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
     sizes = df.groupBy(PART).agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy(PART)) - F.col("_n")
     joined = df.join(sized_broadcast(sizes.select(PART, before.alias("_before"))), PART)
-    ids = (F.col("_before") + F.col(POSITION) + 1).cast("bigint").alias(id_col)
+    ids = (F.col("_before") + F.col(POSITION) + 1 + after).cast("bigint").alias(id_col)
     return joined.select(ids, *[F.col(c) for c in df.columns if c not in (PART, POSITION)])
-
-
-def build_fact(staged: DataFrame) -> DataFrame:
-    """Fact rows with trip ids, from cleaned trips stored with their positions."""
-    return assign_trip_ids(conform_fact(staged, keep=(PART, POSITION)))

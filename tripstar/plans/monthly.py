@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.expressions import to_measure
-from tripstar.sources.trips import normalize_missing
 
 # What a trip's total should add up to.
 CHARGES = [
@@ -17,16 +16,6 @@ CHARGES = [
 ]
 
 
-def delivered_trips(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """All rows of several raw files, NaN as NULL; ids are bigint, since files differ in their types."""
-    ids = {c: F.col(c).cast("bigint") for c in ("VendorID", "PULocationID", "DOLocationID", "payment_type")}
-    months = [normalize_missing(spark.read.parquet(p)).withColumns(ids) for p in paths]
-    union = months[0]
-    for month in months[1:]:
-        union = union.unionByName(month)
-    return union
-
-
 def fare_reconciliation(trips: DataFrame) -> DataFrame:
     """How far totals differ from the sum of their charges, per vendor and payment type.
 
@@ -71,8 +60,25 @@ def match_refunds(trips: DataFrame) -> DataFrame:
 
 
 def _days(start, end) -> int:
-    day = [_dt.datetime.fromisoformat(str(x)) for x in (start, end)]
-    return max(1, -(-(day[1] - day[0]) // _dt.timedelta(days=1)))
+    """The dates from ``start`` up to ``end``, also those touched only in part."""
+    first, end = (_dt.datetime.fromisoformat(str(x)) for x in (start, end))
+    return max(1, ((end - _dt.timedelta(microseconds=1)).date() - first.date()).days + 1)
+
+
+def stored_months(fact: DataFrame, dim_datetime: DataFrame) -> DataFrame:
+    """Per calendar month with facts: trips, dates in the calendar, first and last pickup, revenue."""
+    month = F.trunc("pickup_date", "month").alias("month_start")
+    valid = F.when(~F.col("is_negative_transaction"), F.col("total_amount"))
+    months = fact.groupBy(month).agg(
+        F.count("*").alias("trips"),
+        F.min("pickup_datetime").alias("first_trip"),
+        F.max("pickup_datetime").alias("last_trip"),
+        F.sum(valid).cast("double").alias("revenue"),
+    )
+    days = dim_datetime.groupBy(F.trunc("date_id", "month").alias("month_start")).agg(F.count("*").alias("days"))
+    return months.join(days, "month_start", "left").select(
+        "month_start", "trips", F.coalesce("days", F.lit(0)).alias("days"), "first_trip", "last_trip", "revenue"
+    )
 
 
 def zone_hour_demand_percentiles(fact: DataFrame, start, end) -> DataFrame:

@@ -8,6 +8,7 @@ executor's work can be recomputed from it.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,3 +55,20 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder with all it holds; only for folders that the caller has just made."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def working_path(spark: SparkSession, name: str) -> str:
+    """A new folder under the checkpoint root for rows that only this run reads.
+
+    It is deleted when the Python process ends with a session still open: results may
+    be read from it until then.
+    """
+    path = scratch_path(spark, name)
+
+    def remove() -> None:
+        current = SparkSession.getActiveSession()
+        if current is not None and current.sparkContext._jsc is not None:
+            remove_folder(current, path)
+
+    atexit.register(remove)
+    return path

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tripstar.functions.expressions import nan_to_null
@@ -28,6 +31,13 @@ def read_trips(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return normalize_missing(spark.read.schema(RAW_TRIP_SCHEMA).parquet(*paths))
 
 
+def delivered_trips(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """All rows of raw files as they come, NaN as NULL; ids are bigint, since files differ in their types."""
+    ids = {c: F.col(c).cast("bigint") for c in ("VendorID", "PULocationID", "DOLocationID", "payment_type")}
+    paths = [path] if isinstance(path, str) else list(path)
+    return reduce(DataFrame.unionByName, [normalize_missing(spark.read.parquet(p)).withColumns(ids) for p in paths])
+
+
 def read_trips_raw(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw trips exactly as stored, NaN kept; for profiling what was delivered."""
     paths = [path] if isinstance(path, str) else list(path)

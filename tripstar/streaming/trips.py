@@ -18,12 +18,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstar.functions.expressions import duration_minutes, flag, round2, to_measure
+from tripstar.functions.expressions import duration_minutes, flag, ntz, round2, to_measure
 from tripstar.operators.arrival import late_arrivals, with_arrival_order
 from tripstar.operators.clean import DEFAULT_END, DEFAULT_START, PICKUP, clean_trips
 from tripstar.schemas import RAW_TRIP_SCHEMA
@@ -82,7 +81,7 @@ def whole_results(output_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{output_dir}/{BATCH_COLUMN}={batch_id}"
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        batch.repartition(1).write.mode("overwrite").parquet(path)
         written.append(path)
         while len(written) > KEPT_RESULTS:
             remove_folder(batch.sparkSession, written.pop(0))
@@ -148,14 +147,10 @@ def anomaly_monitor_result(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _prior_frontier(spark: SparkSession, progress_dir: str, batch_id: int) -> _dt.datetime | None:
-    """Latest pickup delivered by micro-batches before ``batch_id``."""
-    try:
-        prior = spark.read.parquet(progress_dir).where(F.col(BATCH_COLUMN) < batch_id)
-        return prior.agg(F.max("max_pickup")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    """Latest pickup delivered by micro-batches before ``batch_id``, as the one before it stored it."""
+    if batch_id == 0:
         return None
+    return spark.read.parquet(f"{progress_dir}/{BATCH_COLUMN}={batch_id - 1}").first()[0]
 
 
 def stream_late_trip_audit(
@@ -171,7 +166,7 @@ def stream_late_trip_audit(
 
     ``raw_with_arrival`` is ``raw_trip_stream(..., arrival=True)``. Each
     micro-batch finds its late trips against the frontier of all earlier
-    batches (kept as one small progress row per batch) and its own arrival
+    batches (each stores it in one progress row for the next) and its own arrival
     order, then writes them and its progress row to that batch's folders.
     """
     valid = clean_trips(raw_with_arrival, start, end).where(~F.col("is_negative_transaction"))
@@ -185,7 +180,8 @@ def stream_late_trip_audit(
         try:
             late = late_arrivals(batch, prior, allowed_lateness_minutes)
             late.write.mode("overwrite").parquet(f"{late_dir}/{BATCH_COLUMN}={batch_id}")
-            batch.agg(F.max(PICKUP).alias("max_pickup")).write.mode("overwrite").parquet(
+            latest = F.greatest(F.max(PICKUP), ntz(prior) if prior else F.lit(None).cast("timestamp_ntz"))
+            batch.agg(latest.alias("max_pickup")).write.mode("overwrite").parquet(
                 f"{progress_dir}/{BATCH_COLUMN}={batch_id}"
             )
         finally:
