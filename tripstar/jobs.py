@@ -22,13 +22,16 @@ from tripstar.operators import profile as _profile
 from tripstar.operators import validate as _validate
 from tripstar.operators.clean import DEFAULT_END, DEFAULT_START
 from tripstar.plans import dashboard as _dash
+from tripstar.plans import fleet as _fleet
 from tripstar.plans import insights as _ins
 from tripstar.plans import monthly as _monthly
+from tripstar.plans import relational as _relational
 from tripstar.plans import reports as _rep
 from tripstar.plans import star as _star
 from tripstar.schemas import ZONE_LOOKUP_SCHEMA
-from tripstar.session import scratch_path
+from tripstar.session import scratch_path, working_path
 from tripstar.sources import sinks as _sinks
+from tripstar.sources.trips import delivered_trips as _delivered
 from tripstar.sources.trips import normalize_missing as _normalize
 from tripstar.sources.trips import read_trips_raw as _read_raw
 from tripstar.streaming import trips as _stream
@@ -141,9 +144,9 @@ def zone_name_conflicts(spark: SparkSession, data_dir: str, start=DEFAULT_START,
 
 
 def build_fact_trips(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Fact rows with dense trip ids 1..n, over trips staged in the shared folder."""
-    staged = _star.stage_trips(_t(spark, data_dir, start, end).raw, scratch_path(spark, "fact_trips"), start, end)
-    return _fact.build_fact(spark.read.parquet(staged))
+    """Fact rows with dense trip ids 1..n, over trips staged in the shared folder for this run."""
+    staged = _star.stage_trips(_t(spark, data_dir, start, end).raw, working_path(spark, "fact_trips"), start, end)
+    return _fact.assign_trip_ids(spark.read.parquet(staged))
 
 
 # Reports.
@@ -349,7 +352,7 @@ def write_fact_layout(
     """Write the fact partitioned by pickup date; rows per date as read back."""
     out = out_path or scratch_path(spark, "fact_layout")
     with _star.staged_trips(_t(spark, data_dir, start, end).raw, scratch_path(spark, "staging"), start, end) as trips:
-        _sinks.write_fact_layout(_fact.build_fact(trips), out)
+        _sinks.write_fact_layout(_fact.assign_trip_ids(trips), out)
     return _sinks.rows_per_date(spark, out)
 
 
@@ -360,6 +363,14 @@ JDBC_TABLE_SETTING = "spark.tripstar.jdbc.table"
 JDBC_CONNECTIONS_SETTING = "spark.tripstar.jdbc.connections"
 
 
+def _database(spark: SparkSession, url: str | None) -> tuple[str, dict[str, str]]:
+    """The target's connection URL and properties."""
+    url = url or spark.conf.get(JDBC_URL_SETTING, None)
+    if url:
+        return url, {}
+    return f"jdbc:derby:memory:tripstar_{uuid.uuid4().hex[:8]};create=true", {"driver": DEFAULT_JDBC_DRIVER}
+
+
 def write_fact_jdbc(
     spark: SparkSession, data_dir: str, url: str | None = None, table: str | None = None, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:
@@ -370,25 +381,38 @@ def write_fact_jdbc(
     embedded in-memory database private to this process. At most
     ``spark.tripstar.jdbc.connections`` (32) connections are open at once.
     """
-    url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    props = {}
-    if not url:
-        url = f"jdbc:derby:memory:tripstar_{uuid.uuid4().hex[:8]};create=true"
-        props["driver"] = DEFAULT_JDBC_DRIVER
+    url, props = _database(spark, url)
     table = table or spark.conf.get(JDBC_TABLE_SETTING, None) or "fact_trips"
     connections = int(spark.conf.get(JDBC_CONNECTIONS_SETTING, "32"))
     with _star.staged_trips(_t(spark, data_dir, start, end).raw, scratch_path(spark, "staging"), start, end) as trips:
-        n = _sinks.write_jdbc(_fact.build_fact(trips), url, table, 10_000, connections, props)
+        n = _sinks.write_jdbc(_fact.assign_trip_ids(trips), url, table, 10_000, connections, props)
     return _one_count(spark, "rows_written", n)
 
 
+def load_relational_star(
+    spark: SparkSession, data_dir: str, url: str | None = None, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
+    """Load the star's four tables into a relational database in one transaction; rows per table after it.
+
+    The database comes from ``url``, else from ``spark.tripstar.jdbc.url``, else it is an
+    embedded one private to this process.
+    """
+    t = _t(spark, data_dir, start, end)
+    url, props = _database(spark, url)
+    connections = int(spark.conf.get(JDBC_CONNECTIONS_SETTING, "32"))
+    counts = _relational.load_star(
+        spark, t.path("trip_records"), t.zones, [t.zone_revision], url, props, start, end, connections
+    )
+    return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
+
+
 def staged_star(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> dict[str, DataFrame]:
     """The star a first load of this folder would publish, stored in a new shared folder."""
     t = _t(spark, data_dir, start, end)
-    folder = scratch_path(spark, "staged_star")
+    folder = working_path(spark, "staged_star")
     with _star.staged_trips(t.raw, folder, start, end) as trips:
         star = _star.stage_dimensions(spark, trips, t.zones, [t.zone_revision], _star.read_tables(spark, {}))
-        star["fact_trips"] = _fact.build_fact(trips)
+        star["fact_trips"] = _fact.assign_trip_ids(trips)
         for name, table in star.items():
             table.write.parquet(f"{folder}/{name}")
     return _star.read_tables(spark, {name: f"{folder}/{name}" for name in star})
@@ -408,6 +432,26 @@ def load_star_schema(
     return _star.load_star_schema(spark, t.path("trip_records"), t.zones, [t.zone_revision], root, t.start, t.end)
 
 
+NEXT_MONTH = ("2025-02-01 00:00:00", "2025-03-01 00:00:00")
+
+
+def add_month_to_star(
+    spark: SparkSession, data_dir: str, root: str | None = None, start=NEXT_MONTH[0], end=NEXT_MONTH[1]
+) -> DataFrame:
+    """Add the following month's trip file to a star; trips, days and revenue of each month after it.
+
+    The star is the one stored at ``root``; where none is, the delivery's first month is
+    loaded into it first.
+    """
+    t = _t(spark, data_dir, start, end)
+    root = root or scratch_path(spark, "star")
+    if not isinstance(_star.published_paths(spark, root).get("fact_trips", ""), list):
+        load_star_schema(spark, data_dir, root)
+    _star.add_period_to_star(spark, t.path("trip_records_next"), t.zones, [t.zone_revision], root, start, end)
+    star = _star.read_star(spark, root)
+    return _monthly.stored_months(star["fact_trips"], star["dim_datetime"])
+
+
 def publish_dashboard_views(
     spark: SparkSession, data_dir: str, root: str | None = None, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:
@@ -425,7 +469,7 @@ def publish_dashboard_views(
 
 def _both_months(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir, DEFAULT_START, DEFAULT_END)
-    return _monthly.delivered_trips(spark, [t.path("trip_records"), t.path("trip_records_next")])
+    return _delivered(spark, [t.path("trip_records"), t.path("trip_records_next")])
 
 
 def fare_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,6 +489,26 @@ def zone_hour_demand_percentiles(
     return _monthly.zone_hour_demand_percentiles(_t(spark, data_dir, start, end).fact, start, end)
 
 
+# Fleet planning.
+
+
+def taxis_in_use_by_date(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Trips in progress at once on each date, at the peak and on average."""
+    return _fleet.taxis_in_use_by_date(_t(spark, data_dir, start, end).fact, start, end)
+
+
+def smallest_fleet(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The fewest taxis that could have carried all trips, and where they start and end."""
+    return _fleet.smallest_fleet(_t(spark, data_dir, start, end).fact)
+
+
+def forecast_zone_demand(
+    spark: SparkSession, data_dir: str, moment=_fleet.FORECAST_FROM, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
+    """Hourly pickups per zone for the week after ``moment``, learned from the trips before."""
+    return _fleet.forecast_zone_demand(_t(spark, data_dir, start, end).fact, start, moment)
+
+
 # Streaming jobs. Each treats the delivery folder as the arrival folder of raw
 # trip files, runs until everything present is processed, and returns the
 # result as read from its output.
