@@ -11,6 +11,7 @@ from __future__ import annotations
 import atexit
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -57,6 +58,23 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def rename_to_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder in one step; False, with nothing changed, if the target exists."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    settings = spark._jsc.hadoopConfiguration()
+    store = old.getFileSystem(settings)
+    store.mkdirs(new.getParent())
+    keep_existing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        hadoop.FileContext.getFileContext(store.getUri(), settings).rename(old, new, keep_existing)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
 def working_path(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for rows that only this run reads.
 
