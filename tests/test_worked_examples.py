@@ -8,7 +8,7 @@ from tripstar.operators.clean import clean_trips
 from tripstar.operators.dimensions import build_dim_payment, zone_name_conflicts
 from tripstar.operators.fact import conform_fact
 from tripstar.operators.profile import anomaly_rates_by_vendor
-from tripstar.plans import insights, reports
+from tripstar.plans import dashboard, insights, reports
 from tripstar.schemas import DIM_LOCATION_SCHEMA
 
 from trip_tables import raw_rows
@@ -112,3 +112,48 @@ def test_anomalies(raw):
     assert rows(insights.anomaly_rates_by_zone(clean_trips(raw))) == [(1, 4, 1, 0, 0, 25.0), (2, 1, 0, 1, 1, 0.0)]
     # rows, negative fare, distance zero and negative, passengers zero and missing, duration, period
     assert rows(anomaly_rates_by_vendor(raw)) == [(1, 5, 1, 1, 0, 1, 0, 0, 0), (2, 1, 0, 0, 1, 0, 1, 1, 1)]
+
+
+# Three trips whose measures all differ, and a refund that counts nowhere.
+#            minutes, total, distance, fare, tip: revenue per mile, tip percentage
+# morning         10,    12,        2,   10,   1:                6,             10
+# to the airport  20,    40,        5,   20,   6:                8,             30
+# evening         30,     8,        0,    8,   0:             none,              0
+def timed(hour, minutes, pu, do, payment, tip, **rest):
+    start = dt.datetime.combine(MONDAY, dt.time(hour))
+    return trip(MONDAY, hour, pu, do, passengers=1.0, **rest) | {
+        "tpep_dropoff_datetime": start + dt.timedelta(minutes=minutes), "payment_type": payment, "tip_amount": tip,
+    }
+
+
+DIFFERENT = [
+    timed(8, 10, 1, 2, 1, 1.0, total=12.0, distance=2.0, fare=10.0),
+    timed(8, 20, 1, 2, 1, 6.0, total=40.0, distance=5.0, fare=20.0, airport_fee=1.75),
+    timed(20, 30, 2, 1, 2, 0.0, total=8.0, distance=0.0, fare=8.0),
+    timed(8, 10, 1, 2, 1, 0.0, total=-99.0, distance=0.0, fare=-90.0),
+]
+
+
+def test_every_measure_of_the_dashboards(spark):
+    fact = conform_fact(clean_trips(raw_rows(spark, DIFFERENT)))
+    zones = spark.createDataFrame([(1, "North", "Pier", None), (2, "South", "Mill", None)], DIM_LOCATION_SCHEMA)
+    payments = build_dim_payment(spark)
+
+    def rows(df):
+        return sorted(tuple(round(v, 4) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    assert rows(dashboard.dashboard_kpis(fact)) == [(3, 60.0, 20.0, 2.3333, 20.0, 7.0, 13.3333)]
+    assert rows(dashboard.dashboard_hourly(fact)) == [(8, 2, 52.0, 26.0, 15.0, 7.0), (20, 1, 8.0, 8.0, 30.0, None)]
+    assert rows(dashboard.dashboard_zones(fact, zones)) == [("North", "Pier", 2, 52.0, 26.0), ("South", "Mill", 1, 8.0, 8.0)]
+    assert rows(dashboard.dashboard_payment(fact, payments)) == [("Cash", 1, 8.0, 0.0), ("Credit Card", 2, 52.0, 20.0)]
+    assert rows(dashboard.dashboard_airport(fact)) == [
+        ("Airport", 1, 40.0, 40.0, 5.0, 20.0), ("Non-Airport", 2, 20.0, 10.0, 1.0, 20.0)
+    ]
+    assert rows(dashboard.dashboard_corridors(fact, zones, min_trips=1)) == [
+        ("Mill", "Pier", 1, 8.0, 8.0, 30.0), ("Pier", "Mill", 2, 52.0, 26.0, 15.0)
+    ]
+    # Tips over fares: 7 of 30 dollars.
+    assert rows(reports.tips_by_payment(fact, payments)) == [("Cash", 1, 0.0, 0.0), ("Credit Card", 2, 20.0, 23.33)]
+    periods = rows(reports.demand_by_time_period(fact))
+    assert [p[1:] for p in sorted(periods, key=lambda p: p[1])] == [(1, 8.0, 8.0, 30.0, None), (2, 52.0, 26.0, 15.0, 7.0)]
+    assert rows(reports.zero_distance_trips(fact)) == [(1, 8.0, 30.0)]
