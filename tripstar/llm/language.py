@@ -103,9 +103,10 @@ def learn_profiles(
     order = Window.partitionBy("language").orderBy(F.desc("n"), "gram")
     top = (
         counts.agg(F.sum("n").alias("n"))
-        .withColumn("rank", F.row_number().over(order) - 1)
-        .where(F.col("rank") < size)
-        .select("language", "gram", "rank")
+        # Spark limits the rows of each task by this filter, before they meet in one per language.
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= size)
+        .select("language", "gram", (F.col("place") - 1).alias("rank"))
         .toPandas()
     )
     languages = sorted(top["language"].unique())
