@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.session import scratch_path
+from tripstar.session import working_path
 
 # Rows handed to Python at a time. Texts can be long, so far fewer than
 # Spark's default of 10,000.
@@ -20,9 +20,10 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 
     Later steps then start from stored rows: nothing is computed twice, and a
-    lost executor costs only its unfinished tasks.
+    lost executor costs only its unfinished tasks. The folder is deleted when the
+    process ends.
     """
-    path = scratch_path(df.sparkSession, name)
+    path = working_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
