@@ -56,6 +56,22 @@ def test_zone_hour_percentiles(spark, tiny):
     assert np.allclose(busiest[["p10", "p50", "p90"]].astype(float), np.quantile(counts, [0.1, 0.5, 0.9]))
 
 
+def test_compare_months(spark, tiny):
+    before = jobs.build_fact_trips(spark, tiny).toPandas()
+    found = jobs.compare_months(spark, tiny).toPandas().set_index("location_id")
+    before = before[~before["is_negative_transaction"]].groupby("pickup_location_id")["total_amount"]
+    assert found["trips_before"].sum() == before.size().sum()
+    means = before.apply(lambda amounts: amounts.dropna().astype(float).mean())
+    assert np.allclose(found["avg_revenue_before"].reindex(means.index), means, equal_nan=True)
+    expected = (found["trips_after"] / 28 / (found["trips_before"] / 31) - 1) * 100
+    expected = expected.where(found["trips_before"] > 0)
+    assert np.allclose(found["daily_trips_change_pct"].astype(float), expected, equal_nan=True)
+    raw = pd.read_parquet(f"{tiny}/trip_records_next.parquet")
+    start = raw["tpep_pickup_datetime"]
+    kept = raw[(start >= "2025-02-01") & (start < "2025-03-01") & (raw["tpep_dropoff_datetime"] > start) & ~(raw["fare_amount"] < 0)]
+    assert found["trips_after"].sum() == len(kept)
+
+
 def test_too_large_amounts_raise(spark):
     df = raw_rows(spark, [_trip(fare_amount=5e12)])
     with pytest.raises(Exception, match="fare_amount is too large"):

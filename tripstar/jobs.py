@@ -12,6 +12,7 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tripstar.operators import arrival as _arrival
@@ -22,8 +23,10 @@ from tripstar.operators import profile as _profile
 from tripstar.operators import validate as _validate
 from tripstar.operators.clean import DEFAULT_END, DEFAULT_START
 from tripstar.plans import dashboard as _dash
+from tripstar.plans import distinct_counts as _distinct
 from tripstar.plans import fleet as _fleet
 from tripstar.plans import insights as _ins
+from tripstar.plans import location_history as _history
 from tripstar.plans import monthly as _monthly
 from tripstar.plans import relational as _relational
 from tripstar.plans import reports as _rep
@@ -482,6 +485,45 @@ def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monthly.match_refunds(_both_months(spark, data_dir))
 
 
+def compare_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean revenue per pickup zone in the delivery's month and in the following one."""
+    t = _t(spark, data_dir, DEFAULT_START, DEFAULT_END)
+    following = _clean.clean_trips(_delivered(spark, t.path("trip_records_next")), *NEXT_MONTH)
+    days = [_monthly.period_days(*period) for period in ((DEFAULT_START, DEFAULT_END), NEXT_MONTH)]
+    return _monthly.compare_months(t.fact, _fact.conform_fact(following), *days)
+
+
+def distinct_counts_over_months(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Approximate distinct trips, corridors and zones per monthly file and over all of them.
+
+    Summaries are kept at ``root``; a file whose summary is there is not read again.
+    """
+    t = _t(spark, data_dir, DEFAULT_START, DEFAULT_END)
+    root = root or scratch_path(spark, "distinct_counts")
+    for name in ("trip_records", "trip_records_next"):
+        _distinct.add_file(spark.read.parquet(t.path(name)), name, root)
+    return _distinct.distinct_counts(spark, root)
+
+
+REVISION_EFFECTIVE = "2025-01-16 00:00:00"
+
+
+def location_history(
+    spark: SparkSession, data_dir: str, root: str | None = None, effective=REVISION_EFFECTIVE,
+    start=DEFAULT_START, end=DEFAULT_END,
+) -> DataFrame:
+    """Every version of the zones' names, with the trips picked up while it was valid.
+
+    Both lookup deliveries are added to the history at ``root``; the later one holds from
+    ``effective`` on.
+    """
+    t = _t(spark, data_dir, start, end)
+    root = root or scratch_path(spark, "location_history")
+    _history.add_delivery(t.stored_locations.withColumn("line_no", F.monotonically_increasing_id()), root)
+    _history.add_delivery(t.zone_revision, root, effective)
+    return _history.trips_per_version(t.fact, _history.location_history(spark, root))
+
+
 def zone_hour_demand_percentiles(
     spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:

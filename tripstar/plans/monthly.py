@@ -59,12 +59,41 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     )
 
 
-def _days(start, end) -> int:
+def period_days(start, end) -> int:
     """The dates from ``start`` up to ``end``, also those touched only in part."""
     first, end = (_dt.datetime.fromisoformat(str(x)) for x in (start, end))
     return max(1, ((end - _dt.timedelta(microseconds=1)).date() - first.date()).days + 1)
 
 
+def compare_months(before: DataFrame, after: DataFrame, days_before: int, days_after: int) -> DataFrame:
+    """Valid trips and mean revenue per pickup zone in two periods, and the change in trips a day.
+
+    The change is in percent, and NULL for a zone without trips in the first period.
+    """
+
+    def per_zone(fact: DataFrame, period: str) -> DataFrame:
+        return fact.where(~F.col("is_negative_transaction")).select("pickup_location_id", "total_amount", F.lit(period).alias("period"))
+
+    def of(period: str, value: Column) -> Column:
+        return F.when(F.col("period") == period, value)
+
+    def mean(period: str) -> Column:
+        revenue = of(period, F.col("total_amount"))
+        return F.try_divide(F.sum(revenue).cast("double"), F.count(revenue)).alias(f"avg_revenue_{period}")
+
+    daily_before, daily_after = F.col("trips_before") / days_before, F.col("trips_after") / days_after
+    return (
+        per_zone(before, "before").unionByName(per_zone(after, "after"))
+        .groupBy(F.col("pickup_location_id").alias("location_id"))
+        .agg(*[F.count(of(p, F.lit(1))).alias(f"trips_{p}") for p in ("before", "after")], mean("before"), mean("after"))
+        .select(
+            "location_id", "trips_before", "trips_after",
+            ((F.try_divide(daily_after, daily_before) - 1) * 100).alias("daily_trips_change_pct"),
+            "avg_revenue_before", "avg_revenue_after",
+        )
+    )
+
+
 def stored_months(fact: DataFrame, dim_datetime: DataFrame) -> DataFrame:
     """Per calendar month with facts: trips, dates in the calendar, first and last pickup, revenue."""
     month = F.trunc("pickup_date", "month").alias("month_start")
@@ -87,7 +116,7 @@ def zone_hour_demand_percentiles(fact: DataFrame, start, end) -> DataFrame:
     Days without trips count 0. Percentiles interpolate between neighbours, as the
     values of one hour are few: one per day of the period.
     """
-    days = _days(start, end)
+    days = period_days(start, end)
     daily = (
         fact.where(~F.col("is_negative_transaction"))
         .groupBy(F.col("pickup_location_id").alias("location_id"), F.col("pickup_hour").cast("int").alias("pickup_hour"), "pickup_date")
