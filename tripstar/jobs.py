@@ -37,6 +37,7 @@ from tripstar.sources import sinks as _sinks
 from tripstar.sources.trips import delivered_trips as _delivered
 from tripstar.sources.trips import normalize_missing as _normalize
 from tripstar.sources.trips import read_trips_raw as _read_raw
+from tripstar.streaming import refunds as _refunds
 from tripstar.streaming import trips as _stream
 from tripstar.tables import TripTables
 
@@ -604,6 +605,14 @@ def stream_late_trip_audit(
     return _stream.late_trip_audit_result(spark, out)
 
 
+def stream_refund_watch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Refunds of both monthly files as they arrive, and whether each reverses an earlier charge."""
+    out, ckpt = _stream_work(spark, "stream_refund_watch", work_dir)
+    feed = _refunds.charge_stream(spark, data_dir, "trip_records*parquet")
+    _refunds.stream_refund_watch(feed, out, ckpt).awaitTermination()
+    return _refunds.refund_watch_result(spark, out)
+
+
 def late_trip_audit(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """The late-arrival audit of one delivery in batch, in file order."""
     t = _t(spark, data_dir, start, end)
