@@ -23,6 +23,8 @@ from tripstar.llm.common import small_python_batches, text_or_empty
 PROFILE_GRAMS = 400
 # Prediction for texts without a letter, or when no language was learned.
 UNDETERMINED = "und"
+# Stands for anything between words. Not 0, which would make " a" the same number as "a".
+_BOUNDARY = 1
 # Characters counted at a time, which bounds the memory for a huge text.
 _STEP = 1_000_000
 
@@ -40,16 +42,17 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     character.
     """
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    codes = np.where(_letters()[codes], codes, 0)
-    codes = np.concatenate([[0], codes, [0]])
-    codes = codes[(codes != 0) | (np.concatenate([[1], codes[:-1]]) != 0)]
+    codes = np.where(_letters()[codes], codes, _BOUNDARY)
+    codes = np.concatenate([[_BOUNDARY], codes, [_BOUNDARY]])
+    codes = codes[(codes != _BOUNDARY) | (np.concatenate([[0], codes[:-1]]) != _BOUNDARY)]
     grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
     for at in range(0, len(codes), _STEP):
         one = codes[at : at + _STEP + 2]
         two = one[:-1] << 21 | one[1:]
         three = two[:-1] << 21 | one[2:]
         # A boundary neither stands alone nor inside an n-gram.
-        part = np.concatenate([one[:_STEP][one[:_STEP] != 0], two[:_STEP], three[:_STEP][one[1:-1][:_STEP] != 0]])
+        letters, inner = one[:_STEP], one[1:-1][:_STEP]
+        part = np.concatenate([letters[letters != _BOUNDARY], two[:_STEP], three[:_STEP][inner != _BOUNDARY]])
         found, times = np.unique(part, return_counts=True)
         grams, where = np.unique(np.concatenate([grams, found]), return_inverse=True)
         counts = np.bincount(where, np.concatenate([counts, times]), len(grams)).astype(np.int64)
