@@ -1,6 +1,7 @@
 """Streaming jobs give the batch results, however the input is split and
 however often the job is stopped and restarted."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -18,6 +19,8 @@ from tripstar.sources.trips import normalize_missing, read_trips_raw
 from tripstar.streaming import trips as stream
 from tripstar.tables import TripTables
 
+from trip_tables import raw_rows
+
 PARTS = 4
 
 
@@ -154,3 +157,34 @@ def test_chunk_size_does_not_change_the_audit(spark, sf001):
     raw = normalize_missing(with_arrival_order(read_trips_raw(spark, f"{sf001}/trip_records.parquet")))
     valid = valid_trips(clean_trips(raw))
     assert _same(late_arrivals(valid, chunk_rows=997), late_arrivals(valid))
+
+
+@pytest.fixture(scope="module")
+def foldered(spark, tmp_path_factory):
+    """A delivery whose tables are folders of files: three trips, the last one late, and a refund the month after."""
+    folder = str(tmp_path_factory.mktemp("foldered"))
+
+    def deliver(table, pickup, fare):
+        trip = {
+            "VendorID": 1, "PULocationID": 4, "DOLocationID": 7, "payment_type": 1, "trip_distance": 2.0,
+            "passenger_count": 1.0, "fare_amount": fare, "total_amount": fare,
+            "tpep_pickup_datetime": pickup, "tpep_dropoff_datetime": pickup + dt.timedelta(minutes=9),
+        }
+        raw_rows(spark, [trip]).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+    deliver("trip_records", dt.datetime(2025, 1, 5, 8, 10), 10.0)
+    deliver("trip_records", dt.datetime(2025, 1, 5, 10, 5), 11.0)
+    deliver("trip_records", dt.datetime(2025, 1, 5, 8, 30), 12.0)
+    deliver("trip_records_next", dt.datetime(2025, 1, 5, 8, 10), -10.0)
+    return folder
+
+
+FOLDERED_RESULTS = [
+    ("stream_anomaly_monitor", ["pickup_date", "rows"], [(dt.date(2025, 1, 5), 3)]),
+]
+
+
+@pytest.mark.parametrize("job, columns, expected", FOLDERED_RESULTS)
+def test_streams_read_tables_that_are_folders(spark, foldered, workdir, job, columns, expected):
+    rows = getattr(jobs, job)(spark, foldered, workdir).select(*columns).collect()
+    assert sorted(tuple(row) for row in rows) == expected
