@@ -181,6 +181,7 @@ def foldered(spark, tmp_path_factory):
 
 FOLDERED_RESULTS = [
     ("stream_anomaly_monitor", ["pickup_date", "rows"], [(dt.date(2025, 1, 5), 3)]),
+    ("stream_clean_trips", ["pickup_hour", "fare_amount"], [(8, 10.0), (8, 12.0), (10, 11.0)]),
 ]
 
 
