@@ -183,6 +183,7 @@ FOLDERED_RESULTS = [
     ("stream_anomaly_monitor", ["pickup_date", "rows"], [(dt.date(2025, 1, 5), 3)]),
     ("stream_clean_trips", ["pickup_hour", "fare_amount"], [(8, 10.0), (8, 12.0), (10, 11.0)]),
     ("stream_hourly_demand", ["window_start", "trips"], [(dt.datetime(2025, 1, 5, 8), 2), (dt.datetime(2025, 1, 5, 10), 1)]),
+    ("stream_refund_watch", ["fare", "charge_found"], [(10.0, True)]),
 ]
 
 
