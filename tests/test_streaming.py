@@ -184,6 +184,7 @@ FOLDERED_RESULTS = [
     ("stream_clean_trips", ["pickup_hour", "fare_amount"], [(8, 10.0), (8, 12.0), (10, 11.0)]),
     ("stream_hourly_demand", ["window_start", "trips"], [(dt.datetime(2025, 1, 5, 8), 2), (dt.datetime(2025, 1, 5, 10), 1)]),
     ("stream_refund_watch", ["fare", "charge_found"], [(10.0, True)]),
+    ("stream_late_trip_audit", ["fare_amount", "minutes_late"], [(12.0, 95.0)]),
 ]
 
 
@@ -191,3 +192,16 @@ FOLDERED_RESULTS = [
 def test_streams_read_tables_that_are_folders(spark, foldered, workdir, job, columns, expected):
     rows = getattr(jobs, job)(spark, foldered, workdir).select(*columns).collect()
     assert sorted(tuple(row) for row in rows) == expected
+
+
+def test_late_audit_takes_files_of_one_time_by_name(spark, sf001, workdir):
+    table = pq.read_table(f"{sf001}/trip_records.parquet")
+    folder = f"{workdir}/delivery/trip_records.parquet"
+    os.makedirs(folder)
+    step = -(-table.num_rows // 20)
+    for i in range(20):
+        path = f"{folder}/part-{i:02}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000, 1_700_000_000))
+    got = jobs.stream_late_trip_audit(spark, f"{workdir}/delivery", workdir).drop("batch_id")
+    assert _same(got, jobs.late_trip_audit(spark, f"{workdir}/delivery"))

@@ -168,6 +168,9 @@ def stream_late_trip_audit(
     micro-batch finds its late trips against the frontier of all earlier
     batches (each stores it in one progress row for the next) and its own arrival
     order, then writes them and its progress row to that batch's folders.
+
+    Spark orders files between micro-batches by their time alone. Where files share a time,
+    let one micro-batch take them all, so that their names decide as they do within a batch.
     """
     valid = clean_trips(raw_with_arrival, start, end).where(~F.col("is_negative_transaction"))
     late_dir = f"{output_dir}/late"
@@ -176,16 +179,10 @@ def stream_late_trip_audit(
     def audit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prior = _prior_frontier(spark, progress_dir, batch_id)
-        batch.persist()
-        try:
-            late = late_arrivals(batch, prior, allowed_lateness_minutes)
-            late.write.mode("overwrite").parquet(f"{late_dir}/{BATCH_COLUMN}={batch_id}")
-            latest = F.greatest(F.max(PICKUP), ntz(prior) if prior else F.lit(None).cast("timestamp_ntz"))
-            batch.agg(latest.alias("max_pickup")).write.mode("overwrite").parquet(
-                f"{progress_dir}/{BATCH_COLUMN}={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+        late = late_arrivals(batch, prior, allowed_lateness_minutes)
+        late.write.mode("overwrite").parquet(f"{late_dir}/{BATCH_COLUMN}={batch_id}")
+        latest = F.greatest(F.max(PICKUP), ntz(prior) if prior else F.lit(None).cast("timestamp_ntz"))
+        batch.agg(latest.alias("max_pickup")).write.mode("overwrite").parquet(f"{progress_dir}/{BATCH_COLUMN}={batch_id}")
 
     writer = valid.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint_dir)
     return _start(writer, trigger)
