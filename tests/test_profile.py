@@ -113,3 +113,13 @@ def test_exact_quartiles_of_odd_columns(spark):
         known = [v for v in values if v is not None]
         expected = np.quantile(known, [0.25, 0.5, 0.75]).tolist() if known else [None] * 3
         assert [got[name][q] for q in ("p25", "p50", "p75")] == pytest.approx(expected), name
+
+
+def test_quartiles_among_equal_values_need_no_grouping(spark, monkeypatch):
+    """Values whose neighbours are all equal are only counted, however many rows hold them."""
+    frame = spark.range(40_000).select((F.floor(F.col("id") / 10_000)).cast("double").alias("level"))
+    group = type(frame).groupBy
+    # Without columns it is what agg() calls.
+    monkeypatch.setattr(type(frame), "groupBy", lambda df, *by: pytest.fail("rows were grouped") if by else group(df))
+    middle = describe(frame.where("level != 1 AND level != 2").unionByName(frame.where("level = 3"))).first()
+    assert (middle["count"], middle["p25"], middle["p50"], middle["p75"]) == (30_000, 0.0, 3.0, 3.0)

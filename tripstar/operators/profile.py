@@ -9,6 +9,8 @@ duplicate detection needs all columns to meet, which is one grouped shuffle.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -173,23 +175,25 @@ def describe(df: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     ranks = [q + side for q in QUARTILES for side in (-reach, reach)]
     for i, (name, is_ts) in enumerate(_describable(df)):
         x = epoch_seconds(F.col(name)).cast("double") if is_ts else F.col(name).cast("double")
-        values[name] = x = F.when(~F.isnan(x), x)
+        values[name] = F.when(~F.isnan(x), x)
+        x = F.col(name)
         std = F.lit(None).cast("double") if is_ts else F.stddev_samp(x)
         sketch = F.percentile_approx(x, ranks, approx_accuracy or BRACKET_ACCURACY)
         row = {"count": F.count(x), "mean": F.avg(x), "std": std, "min": F.min(x), "max": F.max(x), "sketch": sketch}
         aggs.append(F.struct(*[v.alias(k) for k, v in row.items()]).alias(f"_{i}"))
-    found = dict(zip(values, df.agg(*aggs).first())) if values else {}
+    numbers = df.select(*[x.alias(name) for name, x in values.items()])
+    found = dict(zip(values, numbers.agg(*aggs).first())) if values else {}
     if approx_accuracy:
         quartiles = {name: (s["sketch"] or [None] * 6)[::2] for name, s in found.items()}
     else:
-        quartiles = exact_quartiles(df, values, found)
+        quartiles = exact_quartiles(numbers, found)
     rows = [
         (name, s["count"], s["mean"], s["std"], s["min"], *quartiles[name], s["max"]) for name, s in found.items()
     ]
     return df.sparkSession.createDataFrame(rows, STATISTICS_SCHEMA)
 
 
-def exact_quartiles(df: DataFrame, values: dict[str, Column], found: dict[str, Row]) -> dict[str, list[float | None]]:
+def exact_quartiles(numbers: DataFrame, found: dict[str, Row]) -> dict[str, list[float | None]]:
     """Each column's quartiles, interpolated between its exact order statistics.
 
     ``found`` holds each column's count, min, max and a sketch with a value below
@@ -203,13 +207,12 @@ def exact_quartiles(df: DataFrame, values: dict[str, Column], found: dict[str, R
     at: dict[str, dict[int, float]] = {}
     while open_ := [name for name in ranks if name not in at]:
         order_statistics = _order_statistics(
-            df,
-            {name: values[name] for name in open_},
-            brackets,
+            numbers,
+            {name: brackets[name] for name in open_},
             {name: sorted({f(r) for r in ranks[name] for f in (math.floor, math.ceil)}) for name in open_},
         )
         for name, known in order_statistics.items():
-            if None in known.values():
+            if known is None:
                 brackets[name] = [(found[name]["min"], found[name]["max"])]
             else:
                 at[name] = known
@@ -222,40 +225,51 @@ def exact_quartiles(df: DataFrame, values: dict[str, Column], found: dict[str, R
 
 
 def _order_statistics(
-    df: DataFrame,
-    values: dict[str, Column],
-    brackets: dict[str, list[tuple[float, float]]],
-    wanted: dict[str, list[int]],
-) -> dict[str, dict[int, float | None]]:
+    numbers: DataFrame, brackets: dict[str, list[tuple[float, float]]], wanted: dict[str, list[int]]
+) -> dict[str, dict[int, float] | None]:
     """For each column the values at the wanted places (from 0) of its sorted values.
 
-    None stands for a place outside all brackets.
+    A column is None if one of its places lies outside all brackets. One aggregate counts the
+    values up to each bracket's ends. Only values within brackets that hold several are then
+    grouped, which few rows have.
     """
-    keyed = []
-    for name, x in values.items():
-        # Even steps lie between brackets and hold no value, odd ones within.
-        step, value = F.lit(2 * len(brackets[name])), F.lit(None).cast("double")
-        for i, (low, high) in reversed(list(enumerate(brackets[name]))):
-            step = F.when(x < low, 2 * i).when(x <= high, 2 * i + 1).otherwise(step)
-            value = F.when(x < low, F.lit(None)).when(x <= high, x).otherwise(value)
-        keyed.append(F.struct(F.lit(name).alias("name"), F.when(x.isNotNull(), step).alias("step"), value.alias("value")))
-    counts = (
-        df.select(F.inline(F.array(*keyed)))
-        .where(F.col("step").isNotNull())
-        .groupBy("name", "step", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    until = F.sum("n").over(Window.partitionBy("name").orderBy("step", "value"))
-    places = F.create_map(*[x for name, p in wanted.items() for x in (F.lit(name), F.array(*[F.lit(i).cast("bigint") for i in p]))])
-    hits = (
-        counts.withColumn("until", until)
-        .withColumn("place", F.explode(places[F.col("name")]))
-        .where((F.col("place") < F.col("until")) & (F.col("place") >= F.col("until") - F.col("n")))
-    )
-    out: dict[str, dict[int, float | None]] = {name: {} for name in values}
-    for row in hits.select("name", "place", "value").collect():
-        out[row["name"]][row["place"]] = row["value"]
-    return out
+    ends = [
+        F.array(*[F.count_if(test) for low, high in pairs for test in (F.col(name) < low, F.col(name) <= high)])
+        for name, pairs in brackets.items()
+    ]
+    counted = dict(zip(brackets, numbers.agg(*[e.alias(f"_{i}") for i, e in enumerate(ends)]).first()))
+    out: dict[str, dict[int, float]] = {name: {} for name in brackets}
+    within, tests = [], []
+    for name, pairs in brackets.items():
+        x, until, above = F.col(name), 0, F.lit(True)
+        for (low, high), below, up_to in zip(pairs, counted[name][::2], counted[name][1::2]):
+            start, until = max(below, until), max(up_to, until)
+            places = [p for p in wanted[name] if start <= p < until]
+            if low == high:
+                out[name] |= {p: low + 0.0 for p in places}  # never -0.0, as in groups
+            elif places:
+                value = F.struct(F.lit(name).alias("name"), F.lit(start).cast("bigint").alias("start"), x.alias("value"))
+                tests.append(above & (x >= low) & (x <= high))
+                within.append(F.when(tests[-1], value))
+            above = x > high
+    if within:
+        counts = (
+            numbers.where(reduce(or_, tests))
+            .select(F.array_compact(F.array(*within)).alias("found"))
+            .select(F.inline("found"))
+            .groupBy("name", "start", "value")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        until = F.col("start") + F.sum("n").over(Window.partitionBy("name", "start").orderBy("value"))
+        places = F.create_map(*[x for name, p in wanted.items() for x in (F.lit(name), F.array(*[F.lit(i).cast("bigint") for i in p]))])
+        hits = (
+            counts.withColumn("until", until)
+            .withColumn("place", F.explode(places[F.col("name")]))
+            .where((F.col("place") < F.col("until")) & (F.col("place") >= F.col("until") - F.col("n")))
+        )
+        for row in hits.select("name", "place", "value").collect():
+            out[row["name"]][row["place"]] = row["value"]
+    return {name: known if len(known) == len(wanted[name]) else None for name, known in out.items()}
 
 
 def date_range(df: DataFrame, columns=(PICKUP, DROPOFF)) -> DataFrame:
