@@ -218,3 +218,19 @@ def test_a_period_across_a_stored_border(spark, tiny, workdir):
     facts = star.read_star(spark, workdir)["fact_trips"]
     assert {r["trip_id"] for r in facts.where("pickup_date < '2025-01-20'").collect()} == before
     assert facts.count() == facts.select("trip_id").distinct().count() == t.fact.count()
+
+
+def test_trips_are_staged_by_compiled_methods(spark, tiny, workdir, monkeypatch):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    before, during = spark.conf.get(setting), []
+    writer = type(spark.range(1).write)
+    write = writer.parquet
+
+    def parquet(self, *args, **options):
+        during.append(int(spark.conf.get(setting)))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(writer, "parquet", parquet)
+    star.stage_trips(delivered_trips(spark, f"{tiny}/trip_records.parquet"), workdir)
+    assert during == [8000]
+    assert spark.conf.get(setting) == before
