@@ -252,6 +252,16 @@ def test_token_files_round_trip(odd):
     assert token_files.read_token_files(index.where("doc_id = 4")).count() == 1
 
 
+def test_words_are_encoded_apart_from_marks_behind_them():
+    with open(WORDS, encoding="utf-8") as f:
+        encoder = token_files.TextEncoder(f.read())
+    # The last letter, in lower case, ends with a mark that the tokenizer joins to the full stop.
+    texts = ["Harbour. harbour!? 3.5. it's. é; don't... 漢字.", "İ. Kİ! <|endoftext|>. ."]
+    library = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(texts)] == [e.ids for e in library]
+    assert {"Harbour", "harbour"} <= encoder.words.keys() and "K\u0130" not in encoder.words
+
+
 def test_damaged_records_are_noticed():
     record = token_files.frame(b"some payload")
     assert token_files.unframe(record) == b"some payload"

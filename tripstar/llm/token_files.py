@@ -20,6 +20,7 @@ left behind is never read.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import uuid
@@ -98,12 +99,22 @@ class TextEncoder:
         a, b, mark, text = self._ids(["a", "b", MARK, f" a \n {MARK} b"])
         self.by_word = len(mark) == 1 and np.array_equal(text, np.concatenate([a, mark, b]))
         self.mark = mark[0]
-        # Whether a word and the sentence marks behind it are always encoded apart.
+        # Whether sentence marks behind a word can be encoded apart from it.
         spans = re.compile(f"[^\\W\\d_][{SENTENCE_MARKS}]").search
         apart = np.array_equal(self._ids(["a."])[0], np.concatenate(self._ids(["a", "."])))
-        self.words_end = apart and not any(map(spans, self.tokenizer.get_vocab()))
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words_end = apart and self.tokenizer.pre_tokenizer is not None and not any(map(spans, added))
+        self.ends_word = lru_cache(maxsize=None)(self._ends_word)
         self.words: dict[str, bytes] = {}
 
+    def _ends_word(self, letter: str) -> bool:
+        """Whether the tokenizer splits a text between this letter and a mark, before it looks for tokens."""
+        text = f"{letter}."
+        if self.tokenizer.normalizer is not None:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        parts = [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        return len(parts) > 1 and parts[-1] == "."
+
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, f"<u{self.width}") for e in encoded]
@@ -114,7 +125,7 @@ class TextEncoder:
         if self.words_end:
             for w in words:
                 stem = w.rstrip(SENTENCE_MARKS)
-                if len(stem) < len(w) and stem[-1:].isalpha():
+                if len(stem) < len(w) and stem[-1:].isalpha() and self.ends_word(stem[-1]):
                     parts[w] = stem, w[len(stem) :]
         self._encode_words((words - parts.keys()).union(*parts.values()).difference(self.words))
         self.words.update((w, self.words[stem] + self.words[marks]) for w, (stem, marks) in parts.items())
@@ -145,6 +156,8 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
+    """The encoder of a Python worker. Spark runs a task on every core, so the library's own threads would only compete."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
