@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -45,6 +46,18 @@ def test_mixing_replaces_a_clashing_column(odd, spark):
     assert dict(mixed.dtypes)["copy"] == "int" and sorted(mixed.columns) == sorted(docs.columns)
 
 
+def test_many_texts_are_encoded_in_little_memory():
+    model = pieces.load_model(PIECES)
+    text = "some words in a row " * 10_000
+    one = model.encode([text])[0]
+    tracemalloc.start()
+    encoded = model.encode([text, ""] * 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(np.array_equal(ids, one) for ids in encoded[::2]) and not any(map(len, encoded[1::2]))
+    assert peak < 10 * len(text) * 20
+
+
 def test_pieces_round_trip(odd):
     model = pieces.load_model(PIECES)
     rows = pieces.decode_pieces(pieces.encode_texts(odd, model), model).collect()

@@ -17,7 +17,7 @@ from array import array
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, count, islice
+from itertools import accumulate, chain, count, groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -34,10 +34,12 @@ UNKNOWN_PENALTY = -10.0
 SCORE_UNIT = 2.0**20
 # Marks that often follow a word directly.
 SENTENCE_MARKS = ".,;:!?"
-# Distinct segments whose ids a Python worker remembers before it starts anew.
-REMEMBERED_SEGMENTS = 500_000
+# Distinct segments whose ids a Python worker remembers before it starts anew, some 200 bytes each.
+REMEMBERED_SEGMENTS = 150_000
 # Segments encoded side by side, few enough for their arrays to stay in the processor's cache.
 _TOGETHER = 4_096
+# Characters of texts that are cut into segments at a time; a longer text is cut at once.
+_PORTION_CHARS = 500_000
 
 _PIECE = model_format.ModelProto.SentencePiece
 
@@ -209,7 +211,11 @@ class UnigramModel:
         return text.replace(" ", "\0 ").split("\0")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of whole texts."""
+        """The ids of whole texts, a portion at a time: its segments take ten times its size."""
+        portions = groupby(zip(accumulate(map(len, texts)), texts), key=lambda text: text[0] // _PORTION_CHARS)
+        return [ids for _, some in portions for ids in self._encode_portion([text for _, text in some])]
+
+    def _encode_portion(self, texts: list[str]) -> list[np.ndarray]:
         known = _remembered(self.digest)
         if len(known.numbers) > REMEMBERED_SEGMENTS:
             known.clear()
