@@ -1,11 +1,12 @@
 """Cleaning on hand-written rows whose expected values are worked out by hand."""
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from tripstar.operators.clean import REMOVAL_REASONS, audit_counts, clean_trips, removed_by_reason
-from tripstar.functions.expressions import distance_band
+from tripstar.functions.expressions import distance_band, to_measure
 from tripstar.schemas import CLEANED_COLUMNS
 from tripstar.sources.trips import normalize_missing
 
@@ -137,3 +138,12 @@ def test_durations_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert r["trip_duration_minutes"] == 120.0
     assert r["average_speed_mph"] == 2.0
+
+
+def test_measures_are_exact_also_halfway_between_two_millionths(spark):
+    amounts = [0.0, 0.1, 1.005, -52.45, 0.0000005, -0.0000015, 2.5000005, -2.5000025, 1 / 3]
+    amounts += [999999.9999995, 1e6, 123456789.1234565, 5e-324]
+    rows = spark.createDataFrame([(a,) for a in [*amounts, float("nan"), None]], "amount double")
+    measures = [r[0] for r in rows.select(to_measure("amount")).collect()]
+    exact = [Decimal(repr(a)).quantize(Decimal("0.000001"), ROUND_HALF_UP) for a in amounts]
+    assert measures == [*exact, None, None]
