@@ -234,3 +234,29 @@ def test_trips_are_staged_by_compiled_methods(spark, tiny, workdir, monkeypatch)
     star.stage_trips(delivered_trips(spark, f"{tiny}/trip_records.parquet"), workdir)
     assert during == [8000]
     assert spark.conf.get(setting) == before
+
+
+def test_a_load_counts_staged_trips_once(spark, tiny, workdir, monkeypatch):
+    """Facts are numbered and the calendar is built from counts, without reading the trips for each."""
+    write, stage, scans = star.write_fact_layout, star.stage_dimensions, {}
+
+    def times_read(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [vendor_id#")
+
+    def write_fact_layout(fact, *args, **options):
+        scans["facts"] = times_read(fact)
+        write(fact, *args, **options)
+
+    def stage_dimensions(spark, trips, *args):
+        scans["dates"] = times_read(trips)
+        return stage(spark, trips, *args)
+
+    monkeypatch.setattr(star, "write_fact_layout", write_fact_layout)
+    monkeypatch.setattr(star, "stage_dimensions", stage_dimensions)
+    jobs.load_star_schema(spark, tiny, root=workdir)
+    assert scans == {"facts": 1, "dates": 0}
+
+
+def test_a_period_without_trips_loads_no_facts(spark, tiny, workdir):
+    counts = dict(jobs.load_star_schema(spark, tiny, workdir, "2031-01-01", "2031-02-01").collect())
+    assert (counts["fact_trips"], counts["dim_datetime"], counts["dim_payment"]) == (0, 0, 7)
