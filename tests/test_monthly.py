@@ -31,6 +31,30 @@ def test_fare_reconciliation(spark):
     assert found == {(1, 1, 4, 1, 2, 3.0, 2.5, 3.0), (1, None, 1, 0, 0, 0.0, 0.0, 0.0)}
 
 
+def test_fare_reconciliation_near_half_a_cent_and_of_odd_amounts(spark):
+    """Trips that doubles settle and those that need decimals give the same as decimals alone."""
+    nan = float("nan")
+    amounts = [  # vendor, fare, extra, total
+        (1, 10.0, 0.0, 10.003999), (2, 10.0, 0.0, 10.004999), (3, 10.0, 0.0, 10.005), (4, -10.0, None, -10.005),
+        (5, 2e6, 0.01, 2e6), (6, 5e11, -5e11, 0.01), (7, 10.0, nan, 10.0), (8, nan, 0.0, 0.0), (9, 10.0, 0.0, None),
+    ]
+    names = ("VendorID", "fare_amount", "extra", "total_amount")
+    result = monthly.fare_reconciliation(raw_rows(spark, [dict(zip(names, a, strict=True)) for a in amounts]))
+    found = {r["VendorID"]: (r["unchecked_trips"], r["excess"], r["shortfall"]) for r in result.collect()}
+    assert found == {
+        1: (0, 0, 0), 2: (0, 0, 0), 3: (0, 0.01, 0), 4: (0, 0, 0.01),
+        5: (0, 0, 0.01), 6: (0, 0.01, 0), 7: (0, 0, 0), 8: (1, 0, 0), 9: (1, 0, 0),
+    }
+    too_large = raw_rows(spark, [{"VendorID": 1, "fare_amount": 2e12, "extra": -2e12, "total_amount": 0.0}])
+    with pytest.raises(Exception, match="too large for a measure"):
+        monthly.fare_reconciliation(too_large).collect()
+
+
+def test_fare_reconciliation_compares_doubles_before_it_adds_decimals(spark):
+    plan = monthly.fare_reconciliation(raw_rows(spark, []))._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.find("< 0.004") < plan.find("as decimal(18,6)")
+
+
 def test_match_refunds(spark):
     rows = [_trip(fare_amount=f) for f in (5.0, 5.0, -5.0, -6.0, 0.0, None, 7.0)]
     found = {tuple(r)[5:] for r in monthly.match_refunds(raw_rows(spark, rows)).collect()}

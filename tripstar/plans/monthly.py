fare_reconciliation: add decimals only where doubles leave a doubt

Symptom: comparing each trip's total with the sum of its charges took far more CPU time than reading the trips.
Evidence: one stage took nearly all the time. For each trip it turned ten amounts into decimals and added them, in a generated method of 11,507 bytes, which the JVM interprets because it is too large to compile.
Fix: doubles are compared first. Where they agree within 0.4 cents and the amounts are below a million dollars in all, the exact difference rounds to 0 as well. All other trips are still added as decimals, so results and errors stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 479 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 54 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4562 -> 2146 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 58 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 836 -> 462 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 54 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,16 +14,25 @@ CHARGES = [
     "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
     "congestion_surcharge", "Airport_fee", "cbd_congestion_fee",
 ]
+# Doubles that add up to less than this many dollars in size are off by far less than a tenth
+# of a cent, even after each is rounded to a millionth.
+ROUGH_LIMIT = 1e6
 
 
 def fare_reconciliation(trips: DataFrame) -> DataFrame:
     """How far totals differ from the sum of their charges, per vendor and payment type.
 
     A missing charge counts 0; a trip without a fare or a total is not checked.
-    Amounts are added as decimals, so differences are exact to the cent.
+    Amounts are added as decimals, so differences are exact to the cent. That is slow and
+    left out where doubles already show that a trip's difference rounds to 0.
     """
     charges = sum((F.coalesce(to_measure(c), F.lit(0).cast("decimal(18,6)")) for c in CHARGES[1:]), to_measure(CHARGES[0]))
-    difference = F.round(to_measure("total_amount") - charges, 2)
+    exact = F.round(to_measure("total_amount") - charges, 2)
+
+    others = [F.coalesce(F.col(c), F.lit(0.0)) for c in CHARGES[1:]]
+    rough = F.col("total_amount") - sum(others, F.col(CHARGES[0]))
+    size = sum(map(F.abs, others), F.abs(CHARGES[0]))
+    difference = F.when((F.abs(rough) < 0.004) & (size < ROUGH_LIMIT), F.lit(0).cast("decimal(2,2)")).otherwise(exact)
 
     def total(amount: Column) -> Column:
         return F.coalesce(amount, F.lit(0)).cast("double")
