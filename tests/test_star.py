@@ -260,3 +260,13 @@ def test_a_load_counts_staged_trips_once(spark, tiny, workdir, monkeypatch):
 def test_a_period_without_trips_loads_no_facts(spark, tiny, workdir):
     counts = dict(jobs.load_star_schema(spark, tiny, workdir, "2031-01-01", "2031-02-01").collect())
     assert (counts["fact_trips"], counts["dim_datetime"], counts["dim_payment"]) == (0, 0, 7)
+
+
+def test_rows_loaded_are_not_counted_again(spark, tiny, workdir):
+    t = TripTables(spark, tiny)
+    loaded = jobs.load_star_schema(spark, tiny, root=workdir)
+    assert not any("/fact_trips/" in path for path in loaded.inputFiles())
+    assert dict(loaded.collect())["fact_trips"] == star.read_star(spark, workdir)["fact_trips"].count()
+    # Of a star with other facts, only those are counted.
+    both = star.add_period_to_star(spark, t.path("trip_records_next"), t.zones, [], workdir, *jobs.NEXT_MONTH)
+    assert dict(both.collect())["fact_trips"] == star.read_star(spark, workdir)["fact_trips"].count()
